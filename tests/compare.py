@@ -12,11 +12,20 @@ GRAPH_TABLES = ("repos", "actors", "relationships", "edge_dump", "network_reques
 
 
 def duck_rows(sql: str, folder: str) -> list[tuple]:
+    """Rows of ``sql`` over the tables of ``folder``, with structs as tuples and maps as dicts."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for table in GRAPH_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con.execute(sql).fetchall()
+    relation = con.sql(sql)
+    is_map = [str(t).startswith("MAP") for t in relation.types]
+    return [
+        tuple(
+            {k: dict_structs(v) for k, v in value.items()} if flag and value is not None else dict_structs(value)
+            for value, flag in zip(row, is_map)
+        )
+        for row in relation.fetchall()
+    ]
 
 
 def norm(value, places: int = 6):
@@ -63,9 +72,7 @@ def dict_structs(value):
 def assert_same_rows(spark_df, sql: str, folder: str, places: int = 6) -> int:
     """Assert that ``spark_df`` and the DuckDB ``sql`` give the same multiset of rows."""
     got = Counter(tuple(norm(v, places) for v in row) for row in spark_df.collect())
-    want = Counter(
-        tuple(norm(dict_structs(v), places) for v in row) for row in duck_rows(sql, folder)
-    )
+    want = Counter(tuple(norm(v, places) for v in row) for row in duck_rows(sql, folder))
     if got != want:
         missing = list((want - got).elements())[:5]
         extra = list((got - want).elements())[:5]

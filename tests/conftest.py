@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("TZ", "UTC")
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
