@@ -141,3 +141,8 @@ def top_k_cut_ties(spark: SparkSession, folder: str) -> DataFrame:
     repo = NB.top_k_cut_ties(NB.repo_in_neighbors(graph), K, "repo")
     developer = NB.top_k_cut_ties(NB.actor_in_neighbors(graph), K, "developer")
     return repo.unionByName(developer)
+
+
+def developer_network_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """All edges of each developer network in output order, numbered from 1."""
+    return P.developer_network_parts(read_graph(spark, folder), None, K).edge_rows()
