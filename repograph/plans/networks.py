@@ -22,11 +22,25 @@ from pyspark.sql import functions as F
 from repograph.functions.columns import NO_DATA_ERROR
 from repograph.operators import networks as N
 from repograph.operators.neighbors import actor_in_neighbors, repo_in_neighbors, top_k_neighbors
+from repograph.session import shared_folder
 from repograph.sources.graph import Graph
 
 DEFAULT_K = 30
 
 
+def _materialized(top: DataFrame) -> DataFrame:
+    """The ranked rows written once to the shared checkpoint folder.
+
+    Every piece of a network (centre, nodes, star edges, both sides of the
+    ranked pairs) reads them, and each would otherwise repeat the edge scan,
+    the joins and the window.  They are small, at most k rows per seed, and
+    the checkpoint keeps their partitioning by centre, so the per-centre steps
+    that follow need no shuffle.
+    """
+    shared_folder(top.sparkSession)
+    return top.checkpoint()
+
+
 def _seed_frame(seeds: DataFrame | None) -> DataFrame | None:
     if seeds is None:
         return None
@@ -67,7 +81,7 @@ def repo_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K, legacy_name_guard: bool = False
 ) -> RepoNetworkParts:
     seeds = _seed_frame(seeds)
-    top = top_k_neighbors(repo_in_neighbors(graph, seeds), k)
+    top = _materialized(top_k_neighbors(repo_in_neighbors(graph, seeds), k))
     dedup = N.dedup_neighbors(top, "inf")
     nodes = N.repo_network_nodes(top, dedup)
     star = N.star_edges(dedup)
@@ -97,7 +111,7 @@ def developer_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DeveloperNetworkParts:
     seeds = _seed_frame(seeds)
-    top = top_k_neighbors(actor_in_neighbors(graph, seeds), k)
+    top = _materialized(top_k_neighbors(actor_in_neighbors(graph, seeds), k))
     dedup = N.dedup_neighbors(top, "w")
     nodes = N.developer_network_nodes(dedup)
     pairs = N.ranked_pairs(top)
@@ -114,7 +128,7 @@ def repo_network(
     """Top-``k`` repo network of each seed: ``center, nodes, edges``.
 
     Seeds without an incoming repo->repo edge have no row; see
-    :func:`missing_networks` for reporting them.
+    :func:`repograph.operators.requests.missing_seeds` for reporting them.
     """
     return repo_network_parts(graph, seeds, k, legacy_name_guard).nested()
 
