@@ -118,42 +118,35 @@ def ranked_pairs(top: DataFrame, legacy_guard: bool = False) -> DataFrame:
     ).select("center", "source", "source_rk", "target")
 
 
-def named_repo_edges(graph: Graph) -> DataFrame:
-    """Every repo->repo edge with both ends as names: ``source, target, weight``."""
-    src = graph.repos.select(F.col("id").alias("_src_id"), F.col("repo_name").alias("source"))
-    dst = graph.repos.select(F.col("id").alias("_dst_id"), F.col("repo_name").alias("target"))
-    edges = graph.relationships
-    return (
-        edges.join(dst, edges.dst == dst._dst_id)
-        .join(src, edges.src == src._src_id)
-        .select("source", "target", "weight")
-    )
-
-
-def named_actor_edges(graph: Graph) -> DataFrame:
-    """Every developer->developer edge with both ends as logins: ``source, target, weight``."""
-    src = graph.actors.select(F.col("id").alias("_src_id"), F.col("actor_login").alias("source"))
-    dst = graph.actors.select(F.col("id").alias("_dst_id"), F.col("actor_login").alias("target"))
-    edges = graph.relationships
-    return (
-        edges.join(dst, edges.dst == dst._dst_id)
-        .join(src, edges.src == src._src_id)
-        .select("source", "target", "weight")
-    )
-
-
-def induced_edges(pairs: DataFrame, named_edges: DataFrame) -> DataFrame:
+def induced_edges(pairs: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Stored edges behind each ranked pair: ``center, source, target, weight, source_rk``.
 
-    Both sides are joined on the two names, so a hub's out-degree is never
-    expanded once per network it appears in; every parallel or repeated edge
-    row gives its own output row.
+    ``vertices`` maps ``name`` to ``id`` (every vertex bearing a name takes
+    part).  The pairs, at most k(k-1)/2 per centre, are resolved to vertex ids
+    first and the edge table is then joined once on ``(src, dst)``: the edges
+    are shuffled a single time (or not at all when the pairs are small enough
+    for Spark to broadcast), and a hub's out-degree is never expanded once per
+    network it appears in.  Every parallel or repeated edge row gives its own
+    output row.
     """
-    return pairs.join(named_edges, ["source", "target"]).select(
+    sources = vertices.select(F.col("name").alias("source"), F.col("id").alias("src"))
+    targets = vertices.select(F.col("name").alias("target"), F.col("id").alias("dst"))
+    keyed = pairs.join(sources, "source").join(targets, "target")
+    return keyed.join(edges.select("src", "dst", "weight"), ["src", "dst"]).select(
         "center", "source", "target", "weight", "source_rk"
     )
 
 
+def repo_vertices(graph: Graph) -> DataFrame:
+    """Repository vertices as ``id, name``."""
+    return graph.repos.select("id", F.col("repo_name").alias("name"))
+
+
+def actor_vertices(graph: Graph) -> DataFrame:
+    """Developer vertices as ``id, name``."""
+    return graph.actors.select("id", F.col("actor_login").alias("name"))
+
+
 def network_edge_rows(star: DataFrame | None, induced: DataFrame) -> DataFrame:
     """All edges of each network in output order, numbered from 1.
 

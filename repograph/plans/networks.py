@@ -47,17 +47,6 @@ def _seed_frame(seeds: DataFrame | None) -> DataFrame | None:
     return seeds.select("center").distinct()
 
 
-def _restrict_named_edges(graph: Graph, vertices: DataFrame, name_column: str, top: DataFrame) -> Graph:
-    """The graph with edges limited to those leaving a vertex named like a ranked neighbour.
-
-    Used when only some seeds are computed, so that the induced-edge join does
-    not name every edge of the graph.
-    """
-    names = top.select(F.col("name").alias(name_column)).distinct()
-    sources = vertices.join(names, name_column, "left_semi").select(F.col("id").alias("src"))
-    return Graph(graph.repos, graph.actors, graph.relationships.join(sources, "src", "left_semi"))
-
-
 @dataclass(frozen=True)
 class RepoNetworkParts:
     """Flat pieces of the repo networks of a set of seeds."""
@@ -86,8 +75,7 @@ def repo_network_parts(
     nodes = N.repo_network_nodes(top, dedup)
     star = N.star_edges(dedup)
     pairs = N.ranked_pairs(top, legacy_name_guard)
-    edge_graph = graph if seeds is None else _restrict_named_edges(graph, graph.repos, "repo_name", top)
-    induced = N.induced_edges(pairs, N.named_repo_edges(edge_graph))
+    induced = N.induced_edges(pairs, N.repo_vertices(graph), graph.relationships)
     return RepoNetworkParts(top, dedup, nodes, star, induced)
 
 
@@ -115,10 +103,7 @@ def developer_network_parts(
     dedup = N.dedup_neighbors(top, "w")
     nodes = N.developer_network_nodes(dedup)
     pairs = N.ranked_pairs(top)
-    edge_graph = graph if seeds is None else _restrict_named_edges(
-        graph, graph.actors.withColumnRenamed("actor_login", "login"), "login", top
-    )
-    induced = N.induced_edges(pairs, N.named_actor_edges(edge_graph))
+    induced = N.induced_edges(pairs, N.actor_vertices(graph), graph.relationships)
     return DeveloperNetworkParts(top, dedup, nodes, induced)
 
 
@@ -177,7 +162,7 @@ def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:
     reuses the same ranked rows and only filters the pairs.
     """
     parts = repo_network_parts(graph, None, k)
-    legacy = N.induced_edges(N.ranked_pairs(parts.top, True), N.named_repo_edges(graph))
+    legacy = N.induced_edges(N.ranked_pairs(parts.top, True), N.repo_vertices(graph), graph.relationships)
     rows = (
         parts.nodes.select("center", F.lit(1).alias("n"), F.lit(0).alias("s"), F.lit(0).alias("i"), F.lit(0).alias("l"))
         .unionByName(parts.star.select("center", F.lit(0).alias("n"), F.lit(1).alias("s"), F.lit(0).alias("i"), F.lit(0).alias("l")))
