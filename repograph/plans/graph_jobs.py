@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from repograph.operators import edges as E
 from repograph.operators import stats as S
-from repograph.session import fresh_folder
+from repograph.session import fresh_folder, shared_folder
 from repograph.sources.graph import Graph, read_graph
 from repograph.sources.layout import write_layout
 
@@ -20,11 +21,17 @@ def check_edge_labels(graph: Graph, quarantine_path: str) -> DataFrame:
     """Count edges per pair of end labels, writing edges with an unknown end to ``quarantine_path``.
 
     The quarantine keeps the edge and its labels so the deleted vertices can
-    be traced; the counts still include those rows.
+    be traced; the counts still include those rows.  The labelled edges are
+    kept for the two passes, and the handful of count rows is checkpointed,
+    so the edge table is read and joined once.
     """
-    labelled = E.labelled_edges(graph)
-    E.unknown_end_edges(labelled).write.mode("errorifexists").parquet(quarantine_path)
-    return E.edge_label_counts(labelled)
+    labelled = E.labelled_edges(graph).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        E.unknown_end_edges(labelled).write.mode("errorifexists").parquet(quarantine_path)
+        shared_folder(graph.repos.sparkSession)
+        return E.edge_label_counts(labelled).checkpoint()
+    finally:
+        labelled.unpersist()
 
 
 def edge_label_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repograph.functions.columns import NO_DATA_ERROR
+from repograph.functions.columns import legacy_name_guard as legacy_name_guard_column
 from repograph.operators import networks as N
 from repograph.operators.neighbors import actor_in_neighbors, repo_in_neighbors, top_k_neighbors
 from repograph.session import shared_folder
@@ -158,16 +159,17 @@ def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:
     """Node, star-edge and induced-edge counts of every repo network, with the legacy
     guard's induced count alongside.
 
-    Counted from the flat pieces, never from assembled arrays; the legacy count
-    reuses the same ranked rows and only filters the pairs.
+    Counted from the flat pieces, never from assembled arrays.  The legacy
+    guard only drops pairs by their source row, so its induced edges are the
+    induced edges that pass the guard: one induced-edge join serves both counts.
     """
     parts = repo_network_parts(graph, None, k)
-    legacy = N.induced_edges(N.ranked_pairs(parts.top, True), N.repo_vertices(graph), graph.relationships)
+    zero, one = F.lit(0), F.lit(1)
+    passes = F.when(legacy_name_guard_column("source", "source_rk"), one).otherwise(zero)
     rows = (
-        parts.nodes.select("center", F.lit(1).alias("n"), F.lit(0).alias("s"), F.lit(0).alias("i"), F.lit(0).alias("l"))
-        .unionByName(parts.star.select("center", F.lit(0).alias("n"), F.lit(1).alias("s"), F.lit(0).alias("i"), F.lit(0).alias("l")))
-        .unionByName(parts.induced.select("center", F.lit(0).alias("n"), F.lit(0).alias("s"), F.lit(1).alias("i"), F.lit(0).alias("l")))
-        .unionByName(legacy.select("center", F.lit(0).alias("n"), F.lit(0).alias("s"), F.lit(0).alias("i"), F.lit(1).alias("l")))
+        parts.nodes.select("center", one.alias("n"), zero.alias("s"), zero.alias("i"), zero.alias("l"))
+        .unionByName(parts.star.select("center", zero.alias("n"), one.alias("s"), zero.alias("i"), zero.alias("l")))
+        .unionByName(parts.induced.select("center", zero.alias("n"), zero.alias("s"), one.alias("i"), passes.alias("l")))
     )
     return rows.groupBy("center").agg(
         F.sum("n").cast("bigint").alias("nodes"),
