@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repograph.session import shared_folder
 from repograph.sources.graph import Graph
 
 # The order that numbers a centre's neighbour rows: heaviest first, then a
@@ -105,9 +106,16 @@ def number_all_neighbors(rows: DataFrame) -> DataFrame:
     each partition counts its rows per centre, a small window over those
     per-partition counts gives each centre segment its offset, and a row's
     rank is its offset plus its position inside the segment.
+
+    Positions are read twice (for the counts and for the ranks), so the
+    ordered rows are checkpointed: every reader, and any task re-run after a
+    lost executor, then sees the same rows in the same partition and order.
     """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("center").asc()] + neighbor_order()
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
     indexed = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
@@ -130,9 +138,11 @@ def top_k_cut_ties(rows: DataFrame, k: int, kind: str) -> DataFrame:
     weigh the same.  ``tied_rows`` counts all its rows of that weight and
     ``inside`` those ranked ``<= k``.  Rows are pre-aggregated to one count per
     (centre, weight) before the tie counts are joined, so a hot centre never
-    ships its raw rows.
+    ships its raw rows.  The ranked rows, at most ``k + 1`` per centre, are
+    checkpointed once because two branches read them.
     """
-    ranked = top_k_neighbors(rows, k + 1)
+    shared_folder(rows.sparkSession)
+    ranked = top_k_neighbors(rows, k + 1).checkpoint()
     cut = (
         ranked.groupBy("center")
         .agg(
