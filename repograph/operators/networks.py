@@ -1,9 +1,9 @@
 """Pieces of a repository's neighbourhood network, computed for many centres at once.
 
 Every function takes flat DataFrames keyed by ``center`` and returns flat
-DataFrames keyed by ``center``.  Work after the top-k window keeps ``center``
-among its grouping keys, so Spark reuses the window's hash partitioning and
-adds no shuffle until the induced-edge join.
+DataFrames keyed by ``center``.  After the top-k cut every input holds at most
+k rows per centre, so the per-centre steps here shuffle little; the only step
+that touches the edge table again is the induced-edge join.
 
 Rules the networks follow:
 

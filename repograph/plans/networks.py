@@ -34,9 +34,8 @@ def _materialized(top: DataFrame) -> DataFrame:
 
     Every piece of a network (centre, nodes, star edges, both sides of the
     ranked pairs) reads them, and each would otherwise repeat the edge scan,
-    the joins and the window.  They are small, at most k rows per seed, and
-    the checkpoint keeps their partitioning by centre, so the per-centre steps
-    that follow need no shuffle.
+    the joins and the window.  They are small, at most k rows per seed, and a
+    reliable checkpoint also bounds what a lost executor has to recompute.
     """
     shared_folder(top.sparkSession)
     return top.checkpoint()
