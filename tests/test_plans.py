@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from repograph.operators import neighbors as NB
-from repograph.operators.pagerank import _round, edge_shares
+from repograph.operators.pagerank import _round, _Shares, weighted_pagerank
 from repograph.plans import graph_jobs, network_jobs, serving_jobs
 from repograph.sources.graph import read_graph
 
@@ -55,12 +55,34 @@ def test_top_k_limit_runs_before_the_shuffle(spark, data_dir):
 
 def test_pagerank_round_does_not_reshuffle_edges(spark, data_dir):
     graph = read_graph(spark, f"{data_dir}/sf0.001")
-    shares = edge_shares(graph.relationships).repartition(8, "src")
-    state = _round(shares, None, 0.15)
-    text = plan_text(_round(shares, state, 0.15))
-    # One exchange places the shares by source, one aggregates each round; the join adds none.
-    assert text.count("Exchange hashpartitioning(src") <= 2
-    assert "hashpartitioning(src" in text and "ShuffledHashJoin" in text
+    shares = _Shares(graph.relationships, 8)
+    try:
+        state = _round(shares, None, 0.15)
+        text = plan_text(_round(shares, state, 0.15))
+    finally:
+        shares.release()
+    # The pairs are read from their cached, source-partitioned copy; the only
+    # exchanges of a round aggregate messages by target.
+    assert "InMemoryTableScan" in text and "ShuffledHashJoin" in text
+    assert "Exchange hashpartitioning(src" not in text.split("InMemoryRelation")[0]
+
+
+def test_hot_source_is_split_off_and_ranks_stay_exact(spark):
+    # Made-up graph: vertex 1 sends to 60 targets, the rest send one or two edges.
+    edges = [(1, t, 1.0 + t % 3) for t in range(2, 62)] + [(t, 1, 1.0) for t in range(2, 10)]
+    edges += [(t, t + 1, 2.0) for t in range(10, 20)] + [(3, 4, 1.0), (3, 4, 1.0)]
+    frame = spark.createDataFrame(edges, "src long, dst long, weight double")
+    shares = _Shares(frame, 8)
+    try:
+        assert shares.has_hot and [r.src for r in shares.hot.collect()] == [1]
+    finally:
+        shares.release()
+    from tests.test_properties import model_pagerank
+
+    want = model_pagerank(edges, 0.15, 7)
+    got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 7, checkpoint_interval=3).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[v] - want[v]) < 1e-9 for v in want)
 
 
 def test_unlimited_ranking_matches_brute_force(spark):
