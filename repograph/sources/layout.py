@@ -6,8 +6,10 @@ are range-partitioned and sorted by (target, weight): every file holds a
 contiguous band of targets with each target's edges ordered by weight, which
 serves "incoming edges of this repository, heaviest first".  Range
 partitioning, unlike hash bucketing, splits a target that receives a large
-share of all edges over several files instead of one.  Contents are never
-changed: no row is dropped, deduplicated or altered.
+share of all edges over several files instead of one; the source and a row
+position are trailing range keys so that even identical copies of one edge
+can be split.  Contents are never changed: no row is dropped, deduplicated
+or altered.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ def write_layout(graph: Graph, folder: str, partitions: int | None = None) -> Da
     layouts = {
         "repos": graph.repos.repartitionByRange(n, "repo_name").sortWithinPartitions("repo_name", "id"),
         "actors": graph.actors.repartitionByRange(n, "actor_login").sortWithinPartitions("actor_login", "id"),
-        "relationships": graph.relationships.repartitionByRange(n, "dst", "weight").sortWithinPartitions(
-            "dst", "weight"
-        ),
+        "relationships": graph.relationships.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(n, "dst", "weight", "src", "_row")
+        .sortWithinPartitions("dst", "weight", "src")
+        .drop("_row"),
     }
     counts = []
     for name, table in layouts.items():

@@ -138,3 +138,15 @@ def test_hourly_counts_resume(spark, data_dir, tmp_path):
         os.link(os.path.join(source, name), os.path.join(staged, name))
         result = ST.run_hourly_request_counts(ST.read_request_stream(spark, staged), out)
     assert _sorted_rows(result) == once
+
+
+def test_layout_keeps_every_row(spark, data_dir):
+    from repograph.sources.layout import write_layout
+
+    graph = read_graph(spark, f"{data_dir}/odd")
+    out = fresh_folder(spark, "layout")
+    counts = {r.table_name: r.rows for r in write_layout(graph, out, partitions=5).collect()}
+    for name, frame in (("repos", graph.repos), ("actors", graph.actors), ("relationships", graph.relationships)):
+        copy = spark.read.parquet(f"{out}/{name}").select(*frame.columns)
+        assert counts[name] == frame.count()
+        assert copy.exceptAll(frame).count() == 0 and frame.exceptAll(copy).count() == 0
