@@ -1,9 +1,12 @@
 """Pieces of a repository's neighbourhood network, computed for many centres at once.
 
-Every function takes flat DataFrames keyed by ``center`` and returns flat
-DataFrames keyed by ``center``.  After the top-k cut every input holds at most
-k rows per centre, so the per-centre steps here shuffle little; the only step
-that touches the edge table again is the induced-edge join.
+The ranked rows of a centre (at most k) are kept together as one sorted array
+per centre: :func:`group_ranked` collects them right after the top-k window,
+which already partitions rows by centre, so collecting costs no shuffle and no
+group is ever larger than k.  Dedup, nodes, star edges and ranked pairs are
+then computed inside each row with higher-order functions, so they are narrow
+steps; the only steps that shuffle again are the induced-edge join and
+attaching its edges to the networks.
 
 Rules the networks follow:
 
@@ -19,7 +22,7 @@ Rules the networks follow:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,65 +44,113 @@ STAR = "star"
 INDUCED = "induced"
 
 
-def dedup_neighbors(top: DataFrame, value_column: str) -> DataFrame:
-    """One row per (centre, neighbour name) of the ranked rows.
+def group_ranked(ranked: DataFrame, fields: list[str], value_field: str) -> DataFrame:
+    """One row per centre: ``center, rows, members``.
 
-    ``first_rk``/``last_rk`` are the smallest and largest rank of the name;
-    ``value`` (taken from ``value_column``) and ``w`` come from its first row.
-    The minimum of a struct led by the rank picks that row without relying on
-    null handling of the other fields.
+    ``rows`` holds the ranked rows as structs of ``fields`` (led by ``rk``)
+    sorted by rank, at most k per centre.  ``members`` holds the distinct names
+    in order of first rank, each with ``first_rk``, ``last_rk`` and the
+    ``value`` (from ``value_field``) and ``w`` of its first row.
     """
-    first = F.min(F.struct(F.col("rk"), F.col(value_column).alias("value"), F.col("w")))
-    return (
-        top.groupBy("center", "name")
-        .agg(F.min("rk").alias("first_rk"), F.max("rk").alias("last_rk"), first.alias("_first"))
-        .select(
-            "center",
-            "name",
-            "first_rk",
-            "last_rk",
-            F.col("_first.value").alias("value"),
-            F.col("_first.w").alias("w"),
+    grouped = ranked.groupBy("center").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rows"))
+    return grouped.withColumn("members", _members(value_field))
+
+
+def ranked_rows(groups: DataFrame) -> DataFrame:
+    """The ranked rows back as flat rows: ``center`` and the grouped fields."""
+    return groups.select("center", F.inline("rows"))
+
+
+def _members(value_field: str) -> Column:
+    """Distinct names of a centre's rows in order of first rank, each with
+    ``first_rk``, ``last_rk`` and the ``value`` and ``w`` of its first row."""
+    names = F.array_distinct(F.transform("rows", lambda r: r["name"]))
+
+    def member(name: Column) -> Column:
+        same = F.filter("rows", lambda r: r["name"] == name)
+        first = F.element_at(same, 1)
+        return F.struct(
+            name.alias("name"),
+            first["rk"].alias("first_rk"),
+            F.array_max(F.transform(same, lambda r: r["rk"])).alias("last_rk"),
+            first[value_field].alias("value"),
+            first["w"].alias("w"),
         )
+
+    return F.transform(names, member)
+
+
+def _others() -> Column:
+    """Members other than the centre itself (a self-loop or a namesake of the centre)."""
+    return F.filter("members", lambda m: m["name"] != F.col("center"))
+
+
+def dedup_neighbors(groups: DataFrame) -> DataFrame:
+    """One row per (centre, neighbour name): ``center, name, first_rk, last_rk, value, w``.
+
+    The first (heaviest) row of a name supplies ``value`` and ``w``; weights of
+    repeated names are not added.
+    """
+    return groups.select("center", F.inline("members"))
+
+
+def center_node(groups: DataFrame) -> DataFrame:
+    """The centre of each repo network, valued by the centre influence on its rank-1 row."""
+    return groups.select("center", F.col("rows")[0]["self_inf"].alias("value"))
+
+
+def _star_array() -> Column:
+    return F.transform(
+        _others(),
+        lambda m: F.struct(F.col("center").alias("source"), m["name"].alias("target"), m["w"].alias("weight")),
     )
 
 
-def center_node(top: DataFrame) -> DataFrame:
-    """The centre of each network, valued by the centre influence on its rank-1 row."""
-    return top.where(F.col("rk") == 1).select("center", F.col("self_inf").alias("value"))
+def star_edges(groups: DataFrame) -> DataFrame:
+    """Centre->neighbour edges, one per distinct neighbour other than the centre:
+    ``center, source, target, weight, rk``."""
+    edges = F.transform(
+        _others(),
+        lambda m: F.struct(
+            F.col("center").alias("source"),
+            m["name"].alias("target"),
+            m["w"].alias("weight"),
+            m["first_rk"].alias("rk"),
+        ),
+    )
+    return groups.select("center", F.inline(edges))
 
 
-def star_edges(dedup: DataFrame) -> DataFrame:
-    """Centre->neighbour edges, one per distinct neighbour other than the centre itself."""
-    return dedup.where(F.col("name") != F.col("center")).select(
-        "center",
-        F.col("center").alias("source"),
-        F.col("name").alias("target"),
-        "w",
-        F.col("first_rk").alias("rk"),
-    ).withColumnRenamed("w", "weight")
+def _repo_nodes_array() -> Column:
+    centre = F.array(F.struct(F.col("center").alias("name"), F.col("rows")[0]["self_inf"].alias("value")))
+    others = F.transform(_others(), lambda m: F.struct(m["name"].alias("name"), m["value"].alias("value")))
+    return F.concat(centre, others)
 
 
-def _positions(rows: DataFrame, start: int) -> DataFrame:
-    window = Window.partitionBy("center").orderBy("first_rk")
-    return rows.withColumn("position", (F.row_number().over(window) + F.lit(start - 1)).cast("int"))
+def _developer_nodes_array() -> Column:
+    return F.transform("members", lambda m: F.struct(m["name"].alias("name"), m["value"].alias("value")))
 
 
-def repo_network_nodes(top: DataFrame, dedup: DataFrame) -> DataFrame:
-    """Nodes of each repo network: the centre at position 0, then each other name by first rank."""
-    centre = center_node(top).select("center", F.lit(0).alias("position"), F.col("center").alias("name"), "value")
-    others = _positions(dedup.where(F.col("name") != F.col("center")), 1).select(
-        "center", "position", "name", "value"
+def _numbered(nodes: Column, first: int) -> Column:
+    return F.transform(
+        nodes,
+        lambda n, i: F.struct(
+            (i + F.lit(first)).alias("position"), n["name"].alias("name"), n["value"].alias("value")
+        ),
     )
-    return centre.unionByName(others)
 
 
-def developer_network_nodes(dedup: DataFrame) -> DataFrame:
+def repo_network_nodes(groups: DataFrame) -> DataFrame:
+    """Nodes of each repo network: the centre at position 0, then each other name by first rank."""
+    return groups.select("center", F.inline(_numbered(_repo_nodes_array(), 0)))
+
+
+def developer_network_nodes(groups: DataFrame) -> DataFrame:
     """Nodes of each developer network: every distinct login by first rank, from position 1."""
-    return _positions(dedup, 1).select("center", "position", "name", "value")
+    return groups.select("center", F.inline(_numbered(_developer_nodes_array(), 1)))
 
 
-def ranked_pairs(top: DataFrame, legacy_guard: bool = False) -> DataFrame:
+def ranked_pairs(groups: DataFrame, legacy_guard: bool = False) -> DataFrame:
     """(centre, source name, source rank, target name) for every ranked row and every
     ranked name whose last rank is greater.
 
@@ -107,15 +158,19 @@ def ranked_pairs(top: DataFrame, legacy_guard: bool = False) -> DataFrame:
     is bounded by the number of centres, not by vertex degrees.  With
     ``legacy_guard`` a row emits pairs only while ``rk <= length(name) + 1``.
     """
-    sources = top.select("center", F.col("name").alias("source"), F.col("rk").alias("source_rk"))
+    sources = F.col("rows")
     if legacy_guard:
-        sources = sources.where(legacy_name_guard("source", "source_rk"))
-    targets = top.groupBy("center", "name").agg(F.max("rk").alias("last_rk")).select(
-        F.col("center").alias("t_center"), F.col("name").alias("target"), "last_rk"
+        sources = F.filter(sources, lambda r: legacy_name_guard(r["name"], r["rk"]))
+    pairs = F.flatten(
+        F.transform(
+            sources,
+            lambda a: F.transform(
+                F.filter("members", lambda m: m["last_rk"] > a["rk"]),
+                lambda m: F.struct(a["name"].alias("source"), a["rk"].alias("source_rk"), m["name"].alias("target")),
+            ),
+        )
     )
-    return sources.join(
-        targets, (sources.center == targets.t_center) & (sources.source_rk < targets.last_rk)
-    ).select("center", "source", "source_rk", "target")
+    return groups.select("center", F.inline(pairs))
 
 
 def induced_edges(pairs: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -178,56 +233,28 @@ def network_edge_rows(star: DataFrame | None, induced: DataFrame) -> DataFrame:
     )
 
 
-def assemble_networks(nodes: DataFrame, star: DataFrame | None, induced: DataFrame) -> DataFrame:
+def assemble_networks(groups: DataFrame, induced: DataFrame, with_center: bool) -> DataFrame:
     """One row per centre with its ordered ``nodes`` and ``edges`` arrays.
 
-    Nodes and edges are unioned into one stream and grouped once by centre, so
-    assembling costs a single shuffle.  Arrays are ordered by sorting structs
-    that lead with the ordering keys, then projected to their public shape.
-    A centre with nodes but no edges gets an empty edge array.
+    Nodes and star edges come straight from each centre's ranked rows; the
+    induced edges are grouped by centre once, sorted by source rank, target
+    and weight, and appended after the star edges.  A centre without induced
+    edges gets only its star edges, or an empty array.
     """
-    node_rows = nodes.select(
-        "center",
-        F.struct(F.col("position").alias("p"), "name", "value").alias("_node"),
-        F.lit(None).cast(
-            "struct<g:int,r:int,target:string,weight:double,source:string>"
-        ).alias("_edge"),
+    if with_center:
+        nodes, star = _repo_nodes_array(), _star_array()
+    else:
+        nodes, star = _developer_nodes_array(), F.array().cast(EDGES_TYPE)
+    per_center = induced.groupBy("center").agg(
+        F.array_sort(F.collect_list(F.struct("source_rk", "target", "weight", "source"))).alias("_induced")
     )
-    parts = [
-        induced.select(
-            "center",
-            F.lit(None).cast("struct<p:int,name:string,value:double>").alias("_node"),
-            F.struct(
-                F.lit(1).alias("g"), F.col("source_rk").alias("r"), "target", "weight", "source"
-            ).alias("_edge"),
-        )
-    ]
-    if star is not None:
-        parts.append(
-            star.select(
-                "center",
-                F.lit(None).cast("struct<p:int,name:string,value:double>").alias("_node"),
-                F.struct(F.lit(0).alias("g"), F.col("rk").alias("r"), "target", "weight", "source").alias(
-                    "_edge"
-                ),
-            )
-        )
-    rows = node_rows
-    for part in parts:
-        rows = rows.unionByName(part)
-    grouped = rows.groupBy("center").agg(
-        F.array_sort(F.collect_list("_node")).alias("_nodes"),
-        F.array_sort(F.collect_list("_edge")).alias("_edges"),
+    tail = F.transform(
+        "_induced",
+        lambda e: F.struct(e["source"].alias("source"), e["target"].alias("target"), e["weight"].alias("weight")),
     )
-    return grouped.where(F.size("_nodes") > 0).select(
+    tail = F.coalesce(tail.cast(EDGES_TYPE), F.array().cast(EDGES_TYPE))
+    return groups.join(per_center, "center", "left").select(
         "center",
-        F.transform("_nodes", lambda n: F.struct(n["name"].alias("name"), n["value"].alias("value")))
-        .cast(NODES_TYPE)
-        .alias("nodes"),
-        F.transform(
-            "_edges",
-            lambda e: F.struct(e["source"].alias("source"), e["target"].alias("target"), e["weight"].alias("weight")),
-        )
-        .cast(EDGES_TYPE)
-        .alias("edges"),
+        nodes.cast(NODES_TYPE).alias("nodes"),
+        F.concat(star.cast(EDGES_TYPE), tail).alias("edges"),
     )

@@ -9,7 +9,6 @@ answers in DuckDB SQL and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repograph.operators import networks as N
 from repograph.operators import neighbors as NB
@@ -43,8 +42,7 @@ def top_related_repos(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_node(spark: SparkSession, folder: str) -> DataFrame:
     """The centre node of each repo network, valued by its own influence."""
-    parts = P.repo_network_parts(read_graph(spark, folder), None, K)
-    return N.center_node(parts.top)
+    return N.center_node(P.repo_network_parts(read_graph(spark, folder), None, K).groups)
 
 
 def dedup_neighbors(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,16 +29,22 @@ from repograph.sources.graph import Graph
 DEFAULT_K = 30
 
 
-def _materialized(top: DataFrame) -> DataFrame:
-    """The ranked rows written once to the shared checkpoint folder.
+REPO_ROW_FIELDS = ["rk", "name", "neighbor_id", "center_id", "w", "self_inf", "inf"]
+DEVELOPER_ROW_FIELDS = ["rk", "name", "neighbor_id", "center_id", "w"]
 
-    Every piece of a network (centre, nodes, star edges, both sides of the
-    ranked pairs) reads them, and each would otherwise repeat the edge scan,
-    the joins and the window.  They are small, at most k rows per seed, and a
-    reliable checkpoint also bounds what a lost executor has to recompute.
+
+def _ranked_groups(rows: DataFrame, k: int, fields: list[str], value_field: str) -> DataFrame:
+    """Each centre's top-``k`` rows as one sorted array, written once to the shared
+    checkpoint folder.
+
+    Every piece of a network (centre, nodes, star edges, ranked pairs) is
+    computed from these arrays, which would otherwise repeat the edge scan,
+    the joins and the window for each piece.  They are small, at most k rows
+    per seed, and a reliable checkpoint also bounds what a lost executor has
+    to recompute.
     """
-    shared_folder(top.sparkSession)
-    return top.checkpoint()
+    shared_folder(rows.sparkSession)
+    return N.group_ranked(top_k_neighbors(rows, k), fields, value_field).checkpoint()
 
 
 def _seed_frame(seeds: DataFrame | None) -> DataFrame | None:
@@ -49,17 +55,34 @@ def _seed_frame(seeds: DataFrame | None) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class RepoNetworkParts:
-    """Flat pieces of the repo networks of a set of seeds."""
+    """Pieces of the repo networks of a set of seeds, flat and keyed by ``center``."""
 
-    top: DataFrame  # center, rk, name, neighbor_id, center_id, self_inf, inf, w
-    dedup: DataFrame  # center, name, first_rk, last_rk, value, w
-    nodes: DataFrame  # center, position, name, value
-    star: DataFrame  # center, source, target, weight, rk
+    groups: DataFrame  # center, rows: the ranked rows of each centre
     induced: DataFrame  # center, source, target, weight, source_rk
 
+    @property
+    def top(self) -> DataFrame:
+        """``center, rk, name, neighbor_id, center_id, w, self_inf, inf``."""
+        return N.ranked_rows(self.groups)
+
+    @property
+    def dedup(self) -> DataFrame:
+        """``center, name, first_rk, last_rk, value, w``."""
+        return N.dedup_neighbors(self.groups)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """``center, position, name, value``."""
+        return N.repo_network_nodes(self.groups)
+
+    @property
+    def star(self) -> DataFrame:
+        """``center, source, target, weight, rk``."""
+        return N.star_edges(self.groups)
+
     def nested(self) -> DataFrame:
         """One row per seed: ``center, nodes, edges`` with ordered arrays."""
-        return N.assemble_networks(self.nodes, self.star, self.induced)
+        return N.assemble_networks(self.groups, self.induced, with_center=True)
 
     def edge_rows(self) -> DataFrame:
         """All edges in output order: ``center, position, edge_kind, source, target, weight``."""
@@ -69,27 +92,36 @@ class RepoNetworkParts:
 def repo_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K, legacy_name_guard: bool = False
 ) -> RepoNetworkParts:
-    seeds = _seed_frame(seeds)
-    top = _materialized(top_k_neighbors(repo_in_neighbors(graph, seeds), k))
-    dedup = N.dedup_neighbors(top, "inf")
-    nodes = N.repo_network_nodes(top, dedup)
-    star = N.star_edges(dedup)
-    pairs = N.ranked_pairs(top, legacy_name_guard)
+    groups = _ranked_groups(repo_in_neighbors(graph, _seed_frame(seeds)), k, REPO_ROW_FIELDS, "inf")
+    pairs = N.ranked_pairs(groups, legacy_name_guard)
     induced = N.induced_edges(pairs, N.repo_vertices(graph), graph.relationships)
-    return RepoNetworkParts(top, dedup, nodes, star, induced)
+    return RepoNetworkParts(groups, induced)
 
 
 @dataclass(frozen=True)
 class DeveloperNetworkParts:
-    """Flat pieces of the developer networks of a set of seeds."""
+    """Pieces of the developer networks of a set of seeds, flat and keyed by ``center``."""
 
-    top: DataFrame  # center, rk, name, neighbor_id, center_id, w
-    dedup: DataFrame  # center, name, first_rk, last_rk, value, w
-    nodes: DataFrame  # center, position, name, value
+    groups: DataFrame  # center, rows: the ranked rows of each centre
     induced: DataFrame  # center, source, target, weight, source_rk
 
+    @property
+    def top(self) -> DataFrame:
+        """``center, rk, name, neighbor_id, center_id, w``."""
+        return N.ranked_rows(self.groups)
+
+    @property
+    def dedup(self) -> DataFrame:
+        """``center, name, first_rk, last_rk, value, w`` (value is the first row's weight)."""
+        return N.dedup_neighbors(self.groups)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """``center, position, name, value``."""
+        return N.developer_network_nodes(self.groups)
+
     def nested(self) -> DataFrame:
-        return N.assemble_networks(self.nodes, None, self.induced)
+        return N.assemble_networks(self.groups, self.induced, with_center=False)
 
     def edge_rows(self) -> DataFrame:
         return N.network_edge_rows(None, self.induced)
@@ -98,13 +130,10 @@ class DeveloperNetworkParts:
 def developer_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DeveloperNetworkParts:
-    seeds = _seed_frame(seeds)
-    top = _materialized(top_k_neighbors(actor_in_neighbors(graph, seeds), k))
-    dedup = N.dedup_neighbors(top, "w")
-    nodes = N.developer_network_nodes(dedup)
-    pairs = N.ranked_pairs(top)
+    groups = _ranked_groups(actor_in_neighbors(graph, _seed_frame(seeds)), k, DEVELOPER_ROW_FIELDS, "w")
+    pairs = N.ranked_pairs(groups)
     induced = N.induced_edges(pairs, N.actor_vertices(graph), graph.relationships)
-    return DeveloperNetworkParts(top, dedup, nodes, induced)
+    return DeveloperNetworkParts(groups, induced)
 
 
 def repo_network(
