@@ -150,6 +150,24 @@ def developer_network_nodes(groups: DataFrame) -> DataFrame:
     return groups.select("center", F.inline(_numbered(_developer_nodes_array(), 1)))
 
 
+def repo_network_counts(groups: DataFrame) -> DataFrame:
+    """``center, nodes, star_edges`` of each repo network, read off the per-centre arrays."""
+    return groups.select(
+        "center",
+        F.size(_repo_nodes_array()).cast("bigint").alias("nodes"),
+        F.size(_others()).cast("bigint").alias("star_edges"),
+    )
+
+
+def developer_network_counts(groups: DataFrame) -> DataFrame:
+    """``center, nodes, ranked_rows`` of each developer network, read off the per-centre arrays."""
+    return groups.select(
+        "center",
+        F.size("members").cast("bigint").alias("nodes"),
+        F.size("rows").cast("bigint").alias("ranked_rows"),
+    )
+
+
 def ranked_pairs(groups: DataFrame, legacy_guard: bool = False) -> DataFrame:
     """(centre, source name, source rank, target name) for every ranked row and every
     ranked name whose last rank is greater.

@@ -187,36 +187,32 @@ def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:
     """Node, star-edge and induced-edge counts of every repo network, with the legacy
     guard's induced count alongside.
 
-    Counted from the flat pieces, never from assembled arrays.  The legacy
+    Node and star counts are array sizes of each centre's ranked rows; only
+    the induced edges are counted, with a map-side partial count.  The legacy
     guard only drops pairs by their source row, so its induced edges are the
     induced edges that pass the guard: one induced-edge join serves both counts.
     """
     parts = repo_network_parts(graph, None, k)
-    zero, one = F.lit(0), F.lit(1)
-    passes = F.when(legacy_name_guard_column("source", "source_rk"), one).otherwise(zero)
-    rows = (
-        parts.nodes.select("center", one.alias("n"), zero.alias("s"), zero.alias("i"), zero.alias("l"))
-        .unionByName(parts.star.select("center", zero.alias("n"), one.alias("s"), zero.alias("i"), zero.alias("l")))
-        .unionByName(parts.induced.select("center", zero.alias("n"), zero.alias("s"), one.alias("i"), passes.alias("l")))
+    passes = F.when(legacy_name_guard_column("source", "source_rk"), F.lit(1)).otherwise(F.lit(0))
+    induced = parts.induced.groupBy("center").agg(
+        F.count(F.lit(1)).alias("induced_edges"), F.sum(passes).cast("bigint").alias("legacy_induced_edges")
     )
-    return rows.groupBy("center").agg(
-        F.sum("n").cast("bigint").alias("nodes"),
-        F.sum("s").cast("bigint").alias("star_edges"),
-        F.sum("i").cast("bigint").alias("induced_edges"),
-        F.sum("l").cast("bigint").alias("legacy_induced_edges"),
+    return N.repo_network_counts(parts.groups).join(induced, "center", "left").select(
+        "center",
+        "nodes",
+        "star_edges",
+        F.coalesce("induced_edges", F.lit(0)).cast("bigint").alias("induced_edges"),
+        F.coalesce("legacy_induced_edges", F.lit(0)).cast("bigint").alias("legacy_induced_edges"),
     )
 
 
 def all_developer_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:
     """Node, ranked-row and induced-edge counts of every developer network."""
     parts = developer_network_parts(graph, None, k)
-    rows = (
-        parts.dedup.select("center", F.lit(1).alias("n"), F.lit(0).alias("r"), F.lit(0).alias("i"))
-        .unionByName(parts.top.select("center", F.lit(0).alias("n"), F.lit(1).alias("r"), F.lit(0).alias("i")))
-        .unionByName(parts.induced.select("center", F.lit(0).alias("n"), F.lit(0).alias("r"), F.lit(1).alias("i")))
-    )
-    return rows.groupBy("center").agg(
-        F.sum("n").cast("bigint").alias("nodes"),
-        F.sum("r").cast("bigint").alias("ranked_rows"),
-        F.sum("i").cast("bigint").alias("induced_edges"),
+    induced = parts.induced.groupBy("center").agg(F.count(F.lit(1)).alias("induced_edges"))
+    return N.developer_network_counts(parts.groups).join(induced, "center", "left").select(
+        "center",
+        "nodes",
+        "ranked_rows",
+        F.coalesce("induced_edges", F.lit(0)).cast("bigint").alias("induced_edges"),
     )
