@@ -169,18 +169,58 @@ def network_lookup(networks: DataFrame, center: str) -> DataFrame:
     )
 
 
+# Most vertex ids a single-seed lookup turns into literal filters; beyond this
+# (a name shared by very many vertices) it runs the batch plan for the seed.
+LOOKUP_ID_LIMIT = 10_000
+
+
+def _ids(frame: DataFrame) -> list[int] | None:
+    """Up to LOOKUP_ID_LIMIT distinct ids of ``frame``, or None when there are more."""
+    rows = frame.select("id").distinct().limit(LOOKUP_ID_LIMIT + 1).collect()
+    return None if len(rows) > LOOKUP_ID_LIMIT else [row.id for row in rows]
+
+
+def lookup_graph(graph: Graph, center: str, kind: str, k: int = DEFAULT_K) -> Graph:
+    """The part of the graph one seed's network can touch, read with filters Parquet can push down.
+
+    A network only reads edges into the vertices named ``center`` (its
+    ranking) and edges among vertices named like its ranked neighbours (its
+    induced edges).  Both sets are found from a few literal ids, so on the
+    lookup layout, whose edge files are sorted by target, the scan skips
+    almost every row group.  The answer equals the batch answer for the seed.
+    """
+    centers = _ids(graph.repos.where(F.col("repo_name") == F.lit(center)))
+    if centers is None:
+        return graph
+    into = graph.relationships.where(F.col("dst").isin(centers))
+    near = Graph(graph.repos, graph.actors, into)
+    seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
+    rows = repo_in_neighbors(near, seeds) if kind == "repo" else actor_in_neighbors(near, seeds)
+    names = top_k_neighbors(rows, k).select(F.col("name").alias("_name")).distinct()
+    vertices = N.repo_vertices(graph) if kind == "repo" else N.actor_vertices(graph)
+    members = _ids(vertices.join(names, vertices.name == names._name, "left_semi"))
+    if members is None:
+        return graph
+    edges = graph.relationships.where(
+        F.col("dst").isin(centers) | (F.col("src").isin(members) & F.col("dst").isin(members))
+    )
+    return Graph(graph.repos, graph.actors, edges)
+
+
 def repo_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K, legacy_name_guard: bool = False) -> DataFrame:
     """The repo network of one repository name, or the no-data error."""
     spark = graph.repos.sparkSession
     seeds = spark.createDataFrame([(center,)], "center string")
-    return network_lookup(repo_network(graph, seeds, k, legacy_name_guard), center)
+    near = lookup_graph(graph, center, "repo", k)
+    return network_lookup(repo_network(near, seeds, k, legacy_name_guard), center)
 
 
 def developer_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K) -> DataFrame:
     """The developer network of one repository name, or the no-data error."""
     spark = graph.repos.sparkSession
     seeds = spark.createDataFrame([(center,)], "center string")
-    return network_lookup(developer_network(graph, seeds, k), center)
+    near = lookup_graph(graph, center, "developer", k)
+    return network_lookup(developer_network(near, seeds, k), center)
 
 
 def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:

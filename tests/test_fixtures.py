@@ -219,3 +219,24 @@ def test_rank_table_job_replaces_rows_and_refuses_bad_input(spark):
     assert spark.table("fixture_ranks").count() == 5
     with pytest.raises(ValueError):
         run_pagerank_job(spark, "fixture_edges", "fixture_ranks", 2.0, 2)
+
+
+def test_lookup_reads_only_the_edges_it_needs_and_matches_batch(spark, data_dir):
+    from repograph.sources.graph import read_graph
+
+    graph = read_graph(spark, f"{data_dir}/odd")
+    names = [r.center for r in P.repo_network(graph).select("center").orderBy("center").limit(40).collect()]
+    names.append("quorvane/stackweld")
+    batch_repo = spark_rows(P.repo_network(graph, seeds(spark, *names)))
+    batch_dev = spark_rows(P.developer_network(graph, seeds(spark, *names)))
+    for name in names[:6] + ["quorvane/stackweld", "no/such"]:
+        near = P.lookup_graph(graph, name, "repo")
+        assert near.relationships.count() < graph.relationships.count()
+        row = P.repo_network_lookup(graph, name).collect()[0]
+        assert (row.nodes, row.edges) == batch_repo.get(name, (None, None))
+        dev = P.developer_network_lookup(graph, name).collect()[0]
+        assert (dev.nodes, dev.edges) == batch_dev.get(name, (None, None))
+
+
+def spark_rows(frame):
+    return {r.center: (r.nodes, r.edges) for r in frame.collect()}
