@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repograph.sources.graph import Graph
+from repograph.sources.graph import Graph, table_path
 
 
 def write_layout(graph: Graph, folder: str, partitions: int | None = None) -> DataFrame:
-    """Write the three tables under ``folder`` and return ``table_name, rows`` read back."""
+    """Write the three tables under ``folder`` and return ``table_name, rows`` read back.
+
+    Tables are written as ``<table>.parquet`` folders, so
+    :func:`repograph.sources.graph.read_graph` opens the laid-out copy directly.
+    """
     spark = graph.repos.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     layouts = {
@@ -34,7 +38,7 @@ def write_layout(graph: Graph, folder: str, partitions: int | None = None) -> Da
     }
     counts = []
     for name, table in layouts.items():
-        path = f"{folder.rstrip('/')}/{name}"
+        path = table_path(folder, name)
         table.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"

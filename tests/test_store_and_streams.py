@@ -147,6 +147,8 @@ def test_layout_keeps_every_row(spark, data_dir):
     out = fresh_folder(spark, "layout")
     counts = {r.table_name: r.rows for r in write_layout(graph, out, partitions=5).collect()}
     for name, frame in (("repos", graph.repos), ("actors", graph.actors), ("relationships", graph.relationships)):
-        copy = spark.read.parquet(f"{out}/{name}").select(*frame.columns)
+        copy = spark.read.parquet(table_path(out, name)).select(*frame.columns)
         assert counts[name] == frame.count()
         assert copy.exceptAll(frame).count() == 0 and frame.exceptAll(copy).count() == 0
+    laid_out = read_graph(spark, out)
+    assert laid_out.relationships.count() == graph.relationships.count()
