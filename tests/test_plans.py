@@ -110,3 +110,12 @@ def test_unlimited_ranking_matches_brute_force(spark):
         ranks.setdefault(r.center, []).append(r.rk)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
     assert len({key(r) for r in got}) == len(got)
+
+
+def test_lookup_filters_reach_the_parquet_scan(spark, data_dir):
+    from repograph.plans.networks import lookup_graph
+
+    graph = read_graph(spark, f"{data_dir}/sf0.001")
+    text = plan_text(lookup_graph(graph, "quorvane/stackweld", "repo").relationships)
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "dst" in line]
+    assert pushed and "In(src" in pushed[0] and "dst" in pushed[0]
