@@ -1,7 +1,7 @@
 """Streaming jobs over the request log of a graph folder.
 
-The log is one Parquet table (``network_requests.parquet``) in the folder, so
-the stream watches the folder and picks that table's files by name.  Each job
+The log is one Parquet table (``network_requests.parquet``), a single file or a
+folder of part files.  Each job
 runs its stream until everything available is processed and returns the
 final result as a batch DataFrame.
 """
@@ -14,16 +14,17 @@ from repograph.session import fresh_folder
 from repograph.sources.graph import read_graph
 from repograph.streaming import requests as ST
 
-REQUEST_FILES = "network_requests.parquet"
+# A stream source must be a folder or a glob; this glob names the table in either form.
+REQUEST_TABLE = "network_requests.parque[t]"
 
 
 def hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per kind per hour of request time, from the request stream, late arrivals included."""
-    stream = ST.read_request_stream(spark, folder, REQUEST_FILES)
+    stream = ST.read_request_stream(spark, f"{folder}/{REQUEST_TABLE}")
     return ST.run_hourly_request_counts(stream, fresh_folder(spark, "hourly-request-counts"))
 
 
 def network_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Serve network requests as they arrive, storing each new network once."""
-    stream = ST.read_request_stream(spark, folder, REQUEST_FILES)
+    stream = ST.read_request_stream(spark, f"{folder}/{REQUEST_TABLE}")
     return ST.run_network_request_stream(read_graph(spark, folder), stream, fresh_folder(spark, "request-stream"))

@@ -4,9 +4,8 @@ Requests arrive in order of ``received_at``; a request may be logged twice as
 identical rows, and some arrive hours or days after they were made.  The
 streams here
 
-* drop repeated requests by id with ``dropDuplicatesWithinWatermark`` on the
-  arrival time (copies arrive together, so the dedup state only holds ids of
-  the last ``duplicate_delay``),
+* drop repeated requests by id, whenever they arrive: the ids seen are kept on
+  disk and never expire, so no request is lost however late it comes,
 * aggregate in ``update`` mode, so a late request still updates its own
   window or seed instead of being dropped by a watermark, and
 * write every micro-batch through ``foreachBatch`` into a
@@ -29,8 +28,7 @@ from repograph.plans.serving_jobs import update_store
 from repograph.sources.graph import Graph
 from repograph.sources.requests import NETWORK_KINDS, REQUESTS_SCHEMA
 from repograph.sources.store import BatchTable, NetworkStore
-
-DEFAULT_DUPLICATE_DELAY = "1 hour"
+from repograph.streaming.state import disk_backed_state
 
 HOURLY_COUNTS_SCHEMA = T.StructType(
     [
@@ -49,21 +47,17 @@ SEED_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def read_request_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The request log files in ``folder`` as a stream, with the declared schema."""
+def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The request log at ``path``, a folder of files or a glob, as a stream with the declared schema."""
     reader = spark.readStream.schema(REQUESTS_SCHEMA)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def distinct_request_stream(stream: DataFrame, duplicate_delay: str = DEFAULT_DUPLICATE_DELAY) -> DataFrame:
+def distinct_request_stream(stream: DataFrame) -> DataFrame:
     """Each request once, by id."""
-    return stream.withWatermark("received_at", duplicate_delay).dropDuplicatesWithinWatermark(["request_id"])
+    return stream.dropDuplicates(["request_id"])
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
@@ -98,19 +92,18 @@ def _batch_group(batch_id: int) -> str:
 
 
 def _run(frame: DataFrame, handle, checkpoint: str) -> None:
-    query = (
-        frame.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_hourly_request_counts(
-    stream: DataFrame, out_folder: str, duplicate_delay: str = DEFAULT_DUPLICATE_DELAY
-) -> DataFrame:
+    with disk_backed_state(frame.sparkSession):
+        query = (
+            frame.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
+def run_hourly_request_counts(stream: DataFrame, out_folder: str) -> DataFrame:
     """Process everything available on the request ``stream`` and return the hourly counts.
 
     ``out_folder`` holds the query checkpoint and the committed counts; run
@@ -123,7 +116,7 @@ def run_hourly_request_counts(
         if not batch.isEmpty():
             table.write(batch, _batch_group(batch_id))
 
-    _run(hourly_counts(distinct_request_stream(stream, duplicate_delay)), handle, f"{out_folder}/checkpoint")
+    _run(hourly_counts(distinct_request_stream(stream)), handle, f"{out_folder}/checkpoint")
     return latest_rows(table.read(), ["window_start", "kind"])
 
 
@@ -131,7 +124,6 @@ def run_network_request_stream(
     graph: Graph,
     stream: DataFrame,
     out_folder: str,
-    duplicate_delay: str = DEFAULT_DUPLICATE_DELAY,
     k: int = DEFAULT_K,
 ) -> DataFrame:
     """Serve network requests as they arrive and return what has been served.
@@ -158,7 +150,7 @@ def run_network_request_stream(
         finally:
             batch.unpersist()
 
-    _run(seed_counts(distinct_request_stream(stream, duplicate_delay)), handle, f"{root}/checkpoint")
+    _run(seed_counts(distinct_request_stream(stream)), handle, f"{root}/checkpoint")
     latest = latest_rows(counts.read(), ["kind", "center"])
     return network_sizes(store.read()).join(latest, ["kind", "center"]).select(
         "key", "kind", "center", "nodes", "edges", "requests", "first_received_at"

@@ -92,7 +92,8 @@ def test_json_export_round_trips(spark, data_dir):
 
 
 def _split_log(source, target, pieces):
-    table = pq.read_table(source).sort_by("received_at")
+    # The latest arrivals come first, so that later files hold requests that are days older.
+    table = pq.read_table(source).sort_by([("received_at", "descending")])
     os.makedirs(target, exist_ok=True)
     step = -(-table.num_rows // pieces)
     paths = []
@@ -152,3 +153,41 @@ def test_layout_keeps_every_row(spark, data_dir):
         assert copy.exceptAll(frame).count() == 0 and frame.exceptAll(copy).count() == 0
     laid_out = read_graph(spark, out)
     assert laid_out.relationships.count() == graph.relationships.count()
+
+
+def test_streams_read_a_log_of_one_file_or_many(spark, data_dir, tmp_path):
+    from repograph.plans.stream_jobs import hourly_request_counts
+
+    folder = f"{data_dir}/sf0.001"
+    _split_log(table_path(folder, "network_requests"), str(tmp_path / "network_requests.parquet"), 3)
+    whole = _sorted_rows(hourly_request_counts(spark, folder))
+    assert whole and _sorted_rows(hourly_request_counts(spark, str(tmp_path))) == whole
+    requests = read_requests(spark, table_path(folder, "network_requests"))
+    assert sum(row[2] for row in whole) == requests.select("request_id").distinct().count()
+
+
+def test_update_without_open_seeds_commits_nothing(spark, data_dir):
+    graph = read_graph(spark, f"{data_dir}/sf0.001")
+    store = NetworkStore(spark, fresh_folder(spark, "store-idle"))
+    wanted = spark.createDataFrame([("repo", "quorvane/stackweld")], "kind string, center string")
+    SJ.update_store(graph, store, wanted)
+    before = store.table.committed()
+    # Without a graph, any attempt to compute a network fails.
+    SJ.update_store(None, store, wanted)
+    assert store.table.committed() == before and len(before) == 1
+
+
+def test_compaction_keeps_contents_and_later_appends(spark, data_dir):
+    graph = read_graph(spark, f"{data_dir}/sf0.001")
+    store = NetworkStore(spark, fresh_folder(spark, "store-compact"))
+    for kind in ("repo", "developer"):
+        SJ.update_store(graph, store, spark.createDataFrame([(kind, "quorvane/stackweld")], "kind string, center string"))
+    before = _sorted_rows(store.read())
+    # A write that stops before its log row leaves files that no reader sees.
+    store.read().write.parquet(f"{store.table.root}/data/group={store.current_snapshot()}/batch=stopped")
+    store.compact()
+    assert _sorted_rows(store.read()) == before and len(store.table.committed()) == 1
+    store.compact()
+    assert len(store.table.committed()) == 1
+    store.append(store.read().withColumn("key", F.lit("later")).limit(1))
+    assert store.read().count() == len(before) + 1
