@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from repograph.operators import neighbors as NB
-from repograph.operators.pagerank import _round, _Shares, weighted_pagerank
+from repograph.operators import pagerank
+from repograph.operators.pagerank import weighted_pagerank
 from repograph.plans import graph_jobs, network_jobs, serving_jobs
 from repograph.sources.graph import read_graph
 
@@ -53,30 +54,39 @@ def test_top_k_limit_runs_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_pagerank_round_does_not_reshuffle_edges(spark, data_dir):
-    graph = read_graph(spark, f"{data_dir}/sf0.001")
-    shares = _Shares(graph.relationships, 8)
-    try:
-        state = _round(shares, None, 0.15)
-        text = plan_text(_round(shares, state, 0.15))
-    finally:
-        shares.release()
-    # The pairs are read from their cached, source-partitioned copy; the only
-    # exchanges of a round aggregate messages by target.
-    assert "InMemoryTableScan" in text and "ShuffledHashJoin" in text
-    assert "Exchange hashpartitioning(src" not in text.split("InMemoryRelation")[0]
+def exchanges(df) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    physical = df._jdf.queryExecution().sparkPlan().toString()
+    return len(plan.splitlines()) + len(physical.splitlines())
 
 
-def test_hot_source_is_split_off_and_ranks_stay_exact(spark):
+def hot_source_edges():
     # Made-up graph: vertex 1 sends to 60 targets, the rest send one or two edges.
     edges = [(1, t, 1.0 + t % 3) for t in range(2, 62)] + [(t, 1, 1.0) for t in range(2, 10)]
-    edges += [(t, t + 1, 2.0) for t in range(10, 20)] + [(3, 4, 1.0), (3, 4, 1.0)]
+    return edges + [(t, t + 1, 2.0) for t in range(10, 20)] + [(3, 4, 1.0), (3, 4, 1.0)]
+
+
+def test_pagerank_plan_grows_by_the_same_amount_each_round(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
+    frame = spark.createDataFrame(hot_source_edges(), "src long, dst long, weight double")
+    pairs = pagerank.pair_shares(frame).repartition(8, "src", "block").persist()
+    state, sizes = None, []
+    for _ in range(5):
+        state = pagerank._round(pairs, state, 0.15)
+        sizes.append(exchanges(state))
+    steps = [b - a for a, b in zip(sizes[1:], sizes[2:])]
+    assert len(set(steps)) == 1
+    text = plan_text(state)
+    assert "InMemoryTableScan" in text and "ShuffledHashJoin" in text
+    pairs.unpersist()
+
+
+def test_hot_source_is_split_and_ranks_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
+    edges = hot_source_edges()
     frame = spark.createDataFrame(edges, "src long, dst long, weight double")
-    shares = _Shares(frame, 8)
-    try:
-        assert shares.has_hot and [r.src for r in shares.hot.collect()] == [1]
-    finally:
-        shares.release()
+    blocks = pagerank.pair_shares(frame).where("src = 1").groupBy("block").count().collect()
+    assert len(blocks) > 4 and max(row["count"] for row in blocks) < 20
     from tests.test_properties import model_pagerank
 
     want = model_pagerank(edges, 0.15, 7)
