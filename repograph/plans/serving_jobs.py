@@ -8,6 +8,9 @@ it has not stored yet, and seeds without data are reported instead of stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from repograph.functions.columns import DEVELOPER, NO_DATA_ERROR, REPO, network_
 from repograph.operators import requests as R
 from repograph.operators import stats as S
 from repograph.plans import networks as P
-from repograph.session import fresh_folder
+from repograph.session import fresh_folder, shared_folder
 from repograph.sources.graph import Graph, read_graph, table_path
 from repograph.sources.network_json import export_networks
 from repograph.sources.requests import network_requests, read_requests
@@ -26,25 +29,37 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_requests(spark, table_path(folder, "network_requests"))
 
 
-def networks_for_seeds(graph: Graph, seeds: DataFrame, k: int = P.DEFAULT_K) -> DataFrame:
+NETWORKS = {REPO: P.repo_network, DEVELOPER: P.developer_network}
+
+
+def networks_for_seeds(
+    graph: Graph, seeds: DataFrame, k: int = P.DEFAULT_K, kinds: Iterable[str] = tuple(NETWORKS)
+) -> DataFrame:
     """Networks of ``kind, center`` seeds as store rows: ``key, kind, center, nodes, edges``.
 
-    Seeds without a network give no row.
+    Only networks of ``kinds`` are computed.  Seeds without a network give no row.
     """
     parts = []
-    for kind, build in ((REPO, P.repo_network), (DEVELOPER, P.developer_network)):
+    for kind in kinds:
+        build = NETWORKS[kind]
         wanted = seeds.where(F.col("kind") == kind).select("center")
         parts.append(build(graph, wanted, k).withColumn("kind", F.lit(kind)))
-    return parts[0].unionByName(parts[1]).select(
+    return reduce(DataFrame.unionByName, parts).select(
         network_key("kind", "center").alias("key"), "kind", "center", "nodes", "edges"
     )
 
 
 def update_store(graph: Graph, store: NetworkStore, seeds: DataFrame, k: int = P.DEFAULT_K) -> None:
-    """Compute and append the networks of seeds not stored yet; stored entries are never recomputed."""
-    wanted = seeds.select("kind", "center").distinct()
-    todo = wanted.join(store.read().select("kind", "center"), ["kind", "center"], "left_anti")
-    store.append(networks_for_seeds(graph, todo, k))
+    """Compute and append the networks of seeds not stored yet; stored entries are never recomputed.
+
+    The open seeds are found once.  Without any, the graph is not read and nothing
+    is committed, and only kinds that have some are computed."""
+    shared_folder(store.spark)
+    wanted = seeds.where(F.col("kind").isin(*NETWORKS)).select("kind", "center").distinct()
+    todo = wanted.join(store.read().select("kind", "center"), ["kind", "center"], "left_anti").checkpoint()
+    kinds = sorted(row.kind for row in todo.select("kind").distinct().collect())
+    if kinds:
+        store.append(networks_for_seeds(graph, todo, k, kinds))
 
 
 def rebuild_store(graph: Graph, store: NetworkStore, seeds: DataFrame, k: int = P.DEFAULT_K) -> None:
@@ -119,10 +134,27 @@ def network_store_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_store_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute every requested network on the current graph and replace the whole store."""
+    """Recompute every requested network on the current graph and replace the whole store.
+
+    The store first holds networks computed while every repository was still named with a
+    prefix, as after a rename of all; none of those entries may remain."""
     graph = read_graph(spark, folder)
+    seeds = network_requests(_requests(spark, folder))
+    store = NetworkStore(spark, fresh_folder(spark, "network-store"))
+    former = graph.repos.withColumn("repo_name", F.concat(F.lit("former-"), "repo_name"))
+    update_store(Graph(former, graph.actors, graph.relationships), store, seeds.withColumn("center", F.concat(F.lit("former-"), "center")))
+    rebuild_store(graph, store, seeds)
+    return store.read()
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the store in several appends, as a request stream does, and rewrite them as one batch."""
+    graph = read_graph(spark, folder)
+    seeds = network_requests(_requests(spark, folder))
     store = NetworkStore(spark, fresh_folder(spark, "network-store"))
-    rebuild_store(graph, store, network_requests(_requests(spark, folder)))
+    for part in range(3):
+        update_store(graph, store, seeds.where(F.pmod(F.hash("center"), F.lit(3)) == part))
+    store.compact()
     return store.read()
 
 
