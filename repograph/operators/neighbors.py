@@ -18,7 +18,6 @@ from repograph.sources.graph import Graph
 
 # The order that numbers a centre's neighbour rows: heaviest first, then a
 # total tie-break so results never depend on partitioning.
-NEIGHBOR_ORDER_COLUMNS = ("w", "name", "neighbor_id", "center_id")
 
 
 def neighbor_order() -> list[Column]:
@@ -115,7 +114,9 @@ def number_all_neighbors(rows: DataFrame) -> DataFrame:
     shared_folder(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("center").asc()] + neighbor_order()
-    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
+    # The row position spreads even identical copies of one edge over partitions.
+    placed = rows.withColumn("_row", F.monotonically_increasing_id())
+    ordered = placed.repartitionByRange(partitions, *order, "_row").sortWithinPartitions(*order).drop("_row").checkpoint()
     indexed = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

@@ -74,8 +74,8 @@ def replay_cache(graph: Graph, requests: DataFrame) -> DataFrame:
     requests are 'status'; a seed without a network is 'no_data' every time
     (empty answers are not cached); otherwise the first request of a seed is
     a 'miss' and every later one a 'hit'.  The first request per seed comes
-    from an aggregation rather than a window over each seed's requests, so a
-    seed with a large share of the log is not numbered in a single task.
+    from an aggregation and is marked by its own id, so only one join is keyed by
+    seed, and a seed with a large share of the log can be split there.
     """
     reqs = distinct_requests(requests).withColumn(
         "center", F.when(F.col("kind") != STATUS, seed_name("owner", "repo"))
@@ -86,16 +86,16 @@ def replay_cache(graph: Graph, requests: DataFrame) -> DataFrame:
         reqs.where(F.col("kind").isin(REPO, DEVELOPER))
         .groupBy("kind", "center")
         .agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
-        .select("kind", "center", F.col("_first.request_id").alias("_first_id"))
+        .select(F.col("_first.request_id").alias("_first_id"))
     )
     outcome = (
         F.when(F.col("kind") == STATUS, F.lit("status"))
         .when(F.col("_has").isNull(), F.lit("no_data"))
-        .when(F.col("request_id") == F.col("_first_id"), F.lit("miss"))
+        .when(F.col("_first_id").isNotNull(), F.lit("miss"))
         .otherwise(F.lit("hit"))
     )
     return (
-        reqs.join(have, ["kind", "center"], "left")
-        .join(first, ["kind", "center"], "left")
+        reqs.join(first, F.col("request_id") == F.col("_first_id"), "left")
+        .join(have, ["kind", "center"], "left")
         .select("request_id", "kind", "center", outcome.alias("outcome"))
     )
