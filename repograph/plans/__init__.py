@@ -9,8 +9,3 @@ from importlib import resources
 def answer_sql(name: str) -> str:
     """The DuckDB statement of the answer of job ``name`` over tables named like the inputs."""
     return (resources.files(__package__) / f"{name}.sql").read_text()
-
-
-def answer_sql_names() -> list[str]:
-    """Names of the jobs whose answer has a SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

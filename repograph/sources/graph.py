@@ -119,8 +119,3 @@ def read_graph(spark: SparkSession, folder: str) -> Graph:
     return Graph(
         *[read_table(spark, table_path(folder, name), schema, name) for name, schema in GRAPH_TABLES.items()]
     )
-
-
-def read_catalog_graph(spark: SparkSession, repos: str, actors: str, relationships: str) -> Graph:
-    """Open a graph held as three catalog tables."""
-    return Graph.from_frames(spark.table(repos), spark.table(actors), spark.table(relationships))
