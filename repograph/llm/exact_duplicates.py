@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from repograph.llm.tables import saved
 from repograph.session import fresh_folder
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from repograph.streaming.state import disk_backed_state
 
 
 def sha256(text: Column) -> Column:
@@ -33,9 +31,7 @@ def update_digests(spark: SparkSession, arrivals: DataFrame, state_folder: str,
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_folder}/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with disk_backed_state(spark):
         query = (
             groups.writeStream.outputMode("update")
             .option("checkpointLocation", state_folder)
@@ -44,8 +40,6 @@ def update_digests(spark: SparkSession, arrivals: DataFrame, state_folder: str,
             .start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
