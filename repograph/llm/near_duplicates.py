@@ -83,7 +83,7 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     words = np.bincount(owner, minlength=len(texts))
     total = np.zeros(len(word), np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(min(SHINGLE_WORDS, len(word))):
         total[: len(word) - i] += word[i:] * _PLACE[i]
     first = np.cumsum(words) - words
     inside = np.arange(len(word)) - first[owner]
