@@ -28,7 +28,7 @@ from repograph.llm.merging import PairMerger
 from repograph.llm.tables import saved, text_chunks
 
 #: Distinct words whose token ids one Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
