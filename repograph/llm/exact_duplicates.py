@@ -59,10 +59,12 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
     spark.createDataFrame([], group_schema).write.parquet(f"{changes}/batch=-1")
     arrivals = spark.readStream.schema(digested.schema).parquet(f"{folder}/digests")
     update_digests(spark, arrivals, f"{folder}/state", changes)
-    groups = (
+    # Stored first, so that the join below is free to split a digest that many documents share.
+    groups = saved(
         spark.read.schema(group_schema).parquet(changes)
         .groupBy("digest")
-        .agg(F.max_by("keep", "group_size").alias("keep"), F.max("group_size").alias("group_size"))
+        .agg(F.max_by("keep", "group_size").alias("keep"), F.max("group_size").alias("group_size")),
+        "groups",
     )
     found = saved(digested.join(groups, "digest").select("digest", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", "text_sha256"), "copies")
 
