@@ -22,7 +22,7 @@ from repograph.llm.tables import saved, text_chunks
 K1, B = 1.2, 0.75
 #: Documents in a block that shares one upper bound per term.
 BLOCK = 64
-SHARD_ROWS, QUERY_ROWS = 16_384, 4_096
+SHARD_ROWS, QUERY_ROWS = 8_192, 4_096
 
 
 def _terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +49,7 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, terms: list[np.ndarray], times: list[np.ndarray], idf: dict, mean_words: float):
         words = np.array([count.sum() for count in times], np.float64)
-        document = np.repeat(np.arange(len(ids)), [len(x) for x in terms])
+        document = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in terms])
         term, count = np.concatenate(terms), np.concatenate(times)
         known = np.isin(term, idf["term"])
         document, term, count = document[known], term[known], count[known]
