@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from repograph.operators import edges as E
+from repograph.operators import related
 from repograph.operators import stats as S
 from repograph.session import fresh_folder, shared_folder
 from repograph.sources.graph import Graph, read_graph
@@ -62,3 +63,8 @@ def graph_stats_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def graph_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the graph tables laid out for lookup by name and by edge target."""
     return write_layout(read_graph(spark, folder), fresh_folder(spark, "graph-layout"))
+
+
+def repos_by_shared_developers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of repositories with developers in common, and how many."""
+    return related.repos_by_shared_developers(read_graph(spark, folder))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repograph.operators import networks as N
 from repograph.operators import neighbors as NB
 from repograph.plans import networks as P
-from repograph.sources.graph import read_graph
+from repograph.sources.edge_dump import coerce_edges
+from repograph.sources.graph import read_graph, table_path
 
 K = P.DEFAULT_K
 # The repository the single-request lookups ask for.
@@ -141,6 +142,12 @@ def top_k_cut_ties(spark: SparkSession, folder: str) -> DataFrame:
     return repo.unionByName(developer)
 
 
+def network_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes that enter or leave each network when the exported edges are added to the graph."""
+    added = coerce_edges(spark.read.parquet(table_path(folder, "edge_dump")))
+    return P.network_changes(read_graph(spark, folder), added, K)
+
+
 def developer_network_edges(spark: SparkSession, folder: str) -> DataFrame:
     """All edges of each developer network in output order, numbered from 1."""
     return P.developer_network_parts(read_graph(spark, folder), None, K).edge_rows()

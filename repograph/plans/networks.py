@@ -152,6 +152,31 @@ def developer_network(graph: Graph, seeds: DataFrame | None = None, k: int = DEF
     return developer_network_parts(graph, seeds, k).nested()
 
 
+def network_changes(graph: Graph, added: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Nodes that enter or leave the networks when the edges ``added`` (src, dst, weight) join the
+    graph: ``kind, center, name, change, value``.
+
+    Which nodes a network has depends only on the edges into its centre, so only
+    centres that an added edge points at are computed."""
+    targets = added.select(F.col("dst").alias("id"))
+    touched = graph.repos.join(targets, "id", "left_semi").select(F.col("repo_name").alias("center"))
+    grown = Graph(graph.repos, graph.actors, graph.relationships.unionByName(added))
+    nodes = None
+    for kind, parts in (("repo", repo_network_parts), ("developer", developer_network_parts)):
+        for change, state in (("left", graph), ("entered", grown)):
+            found = parts(state, touched, k).nodes.select(
+                F.lit(kind).alias("kind"), "center", "name", F.lit(change).alias("change"), "value"
+            )
+            nodes = found if nodes is None else nodes.unionByName(found)
+    # A node found in one state only is a change; one found in both is not.
+    return (
+        nodes.groupBy("kind", "center", "name")
+        .agg(F.count(F.lit(1)).alias("states"), F.first("change").alias("change"), F.first("value").alias("value"))
+        .where("states = 1")
+        .drop("states")
+    )
+
+
 def network_lookup(networks: DataFrame, center: str) -> DataFrame:
     """The single-request answer for one seed: its network row with ``error`` null, or one row
     with null arrays and the no-data error.

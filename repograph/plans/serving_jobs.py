@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repograph.functions.columns import DEVELOPER, NO_DATA_ERROR, REPO, network_key
+from repograph.operators import related
 from repograph.operators import requests as R
 from repograph.operators import stats as S
 from repograph.plans import networks as P
@@ -189,3 +190,8 @@ def requested_developer_networks(spark: SparkSession, folder: str) -> DataFrame:
     return serve_requests(
         read_graph(spark, folder), _requests(spark, folder), DEVELOPER, store, fresh_folder(spark, "network-json")
     )
+
+
+def request_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The repositories that requests for unknown names probably meant."""
+    return related.name_suggestions(_requests(spark, folder), read_graph(spark, folder).repos)
