@@ -129,22 +129,23 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     query_terms = asked.select("doc_id", "terms").mapInPandas(_one_per_term, "query_id long, term long")
     weighted = saved(
         query_terms.join(counts.join(wanted, "term", "left_semi"), "term")
-        .groupBy("query_id").agg(F.collect_list(F.struct("term", "found")).alias("terms")),
+        .groupBy("query_id").agg(F.collect_list(F.struct("term", "found")).alias("terms"))
+        # Two plain arrays reach numpy as they are; structs would become one dict per term.
+        .select("query_id", F.col("terms.term").alias("terms"), F.col("terms.found").alias("found")),
         "weighted",
     )
     left = index.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), every(parts).alias("part"), "doc_id", "terms", "times")
-    right = weighted.select(every(shards).alias("shard"), F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(parts)).cast("int").alias("part"), "query_id", "terms")
+    right = weighted.select(every(shards).alias("shard"), F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(parts)).cast("int").alias("part"), "query_id", "terms", "found")
 
     def match(shard: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or part.empty:
             return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-        asked = [(np.array([t["term"] for t in terms], np.int64), np.array([t["found"] for t in terms])) for terms in part["terms"]]
-        term, first = np.unique(np.concatenate([t for t, _ in asked]), return_index=True)
-        found = np.concatenate([n for _, n in asked])[first]
+        term, first = np.unique(np.concatenate(part["terms"].tolist()), return_index=True)
+        found = np.concatenate(part["found"].tolist())[first]
         idf = {"term": term, "idf": np.log(1 + (size - found + 0.5) / (found + 0.5))}
         shard = shard.sort_values("doc_id")
         own = Shard(shard["doc_id"].to_numpy(), [np.frombuffer(x, np.int64) for x in shard["terms"]], [np.frombuffer(x, np.int32) for x in shard["times"]], idf, mean_words)
-        rows = [(query, *own.search(terms, k)) for query, (terms, _) in zip(part["query_id"], asked)]
+        rows = [(query, *own.search(terms, k)) for query, terms in zip(part["query_id"], part["terms"])]
         return pd.DataFrame({
             "query_id": np.repeat([query for query, _, _ in rows], [len(ids) for _, ids, _ in rows]),
             "doc_id": np.concatenate([ids for _, ids, _ in rows]),
