@@ -23,7 +23,7 @@ from repograph.functions.columns import NO_DATA_ERROR
 from repograph.functions.columns import legacy_name_guard as legacy_name_guard_column
 from repograph.operators import networks as N
 from repograph.operators.neighbors import actor_in_neighbors, repo_in_neighbors, top_k_neighbors
-from repograph.session import shared_folder
+from repograph.session import fresh_folder, shared_folder
 from repograph.sources.graph import Graph
 
 DEFAULT_K = 30
@@ -194,58 +194,62 @@ def network_lookup(networks: DataFrame, center: str) -> DataFrame:
     )
 
 
-# Most vertex ids a single-seed lookup turns into literal filters; beyond this
-# (a name shared by very many vertices) it runs the batch plan for the seed.
-LOOKUP_ID_LIMIT = 10_000
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """The distinct ids of ``ids`` as a written table, whose true size Spark knows when it
+    chooses how to join them with the edges."""
+    spark = ids.sparkSession
+    folder = fresh_folder(spark, "lookup-ids")
+    ids.select("id").distinct().write.parquet(folder)
+    return spark.read.schema("id bigint").parquet(folder)
 
 
-def _ids(frame: DataFrame) -> list[int] | None:
-    """Up to LOOKUP_ID_LIMIT distinct ids of ``frame``, or None when there are more."""
-    rows = frame.select("id").distinct().limit(LOOKUP_ID_LIMIT + 1).collect()
-    return None if len(rows) > LOOKUP_ID_LIMIT else [row.id for row in rows]
+def edges_touching(edges: DataFrame, ids: DataFrame, *ends: str) -> DataFrame:
+    """The ``edges`` whose given ``ends`` (``src``, ``dst`` or both) are all in ``ids`` (id).
 
+    The least and the greatest id bound the Parquet scan, so that edges sorted by
+    target are skipped in whole row groups; semi-joins drop the rest.  Each bound is
+    a subquery of its own: Spark merges two aggregates over one table into a
+    struct, which does not reach the scan.
+    """
+    least, greatest = (ids.orderBy(order).limit(1).scalar() for order in (F.asc("id"), F.desc("id")))
+    for end in ends:
+        wanted = ids.select(F.col("id").alias("_end"))
+        edges = edges.where(F.col(end).between(least, greatest)).join(wanted, F.col(end) == F.col("_end"), "left_semi")
+    return edges
 
-def lookup_graph(graph: Graph, center: str, kind: str, k: int = DEFAULT_K) -> Graph:
-    """The part of the graph one seed's network can touch, read with filters Parquet can push down.
 
-    A network only reads edges into the vertices named ``center`` (its
-    ranking) and edges among vertices named like its ranked neighbours (its
-    induced edges).  Both sets are found from a few literal ids, so on the
-    lookup layout, whose edge files are sorted by target, the scan skips
-    almost every row group.  The answer equals the batch answer for the seed.
-    """
-    centers = _ids(graph.repos.where(F.col("repo_name") == F.lit(center)))
-    if centers is None:
-        return graph
-    into = graph.relationships.where(F.col("dst").isin(centers))
-    near = Graph(graph.repos, graph.actors, into)
-    seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
-    rows = repo_in_neighbors(near, seeds) if kind == "repo" else actor_in_neighbors(near, seeds)
-    names = top_k_neighbors(rows, k).select(F.col("name").alias("_name")).distinct()
-    vertices = N.repo_vertices(graph) if kind == "repo" else N.actor_vertices(graph)
-    members = _ids(vertices.join(names, vertices.name == names._name, "left_semi"))
-    if members is None:
-        return graph
-    edges = graph.relationships.where(
-        F.col("dst").isin(centers) | (F.col("src").isin(members) & F.col("dst").isin(members))
-    )
-    return Graph(graph.repos, graph.actors, edges)
+def _edges_into(graph: Graph, center: str) -> Graph:
+    """The graph with only the edges into the vertices named ``center``, which decide its ranking."""
+    centers = _stored_ids(graph.repos.where(F.col("repo_name") == F.lit(center)))
+    return Graph(graph.repos, graph.actors, edges_touching(graph.relationships, centers, "dst"))
+
+
+def _edges_among_ranked(graph: Graph, groups: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges among the vertices that bear a ranked name, which hold all induced edges."""
+    names = N.ranked_rows(groups).select("name")
+    return edges_touching(graph.relationships, _stored_ids(vertices.join(names, "name", "left_semi")), "src", "dst")
 
 
 def repo_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K, legacy_name_guard: bool = False) -> DataFrame:
-    """The repo network of one repository name, or the no-data error."""
-    spark = graph.repos.sparkSession
-    seeds = spark.createDataFrame([(center,)], "center string")
-    near = lookup_graph(graph, center, "repo", k)
-    return network_lookup(repo_network(near, seeds, k, legacy_name_guard), center)
+    """The repo network of one repository name, or the no-data error.
+
+    Equals the batch answer for that name, but reads only the edges it needs."""
+    seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
+    groups = _ranked_groups(repo_in_neighbors(_edges_into(graph, center), seeds), k, REPO_ROW_FIELDS, "inf")
+    vertices = N.repo_vertices(graph)
+    induced = N.induced_edges(N.ranked_pairs(groups, legacy_name_guard), vertices, _edges_among_ranked(graph, groups, vertices))
+    return network_lookup(RepoNetworkParts(groups, induced).nested(), center)
 
 
 def developer_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K) -> DataFrame:
-    """The developer network of one repository name, or the no-data error."""
-    spark = graph.repos.sparkSession
-    seeds = spark.createDataFrame([(center,)], "center string")
-    near = lookup_graph(graph, center, "developer", k)
-    return network_lookup(developer_network(near, seeds, k), center)
+    """The developer network of one repository name, or the no-data error.
+
+    Equals the batch answer for that name, but reads only the edges it needs."""
+    seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
+    groups = _ranked_groups(actor_in_neighbors(_edges_into(graph, center), seeds), k, DEVELOPER_ROW_FIELDS, "w")
+    vertices = N.actor_vertices(graph)
+    induced = N.induced_edges(N.ranked_pairs(groups), vertices, _edges_among_ranked(graph, groups, vertices))
+    return network_lookup(DeveloperNetworkParts(groups, induced).nested(), center)
 
 
 def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:

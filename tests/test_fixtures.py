@@ -230,8 +230,7 @@ def test_lookup_reads_only_the_edges_it_needs_and_matches_batch(spark, data_dir)
     batch_repo = spark_rows(P.repo_network(graph, seeds(spark, *names)))
     batch_dev = spark_rows(P.developer_network(graph, seeds(spark, *names)))
     for name in names[:6] + ["quorvane/stackweld", "no/such"]:
-        near = P.lookup_graph(graph, name, "repo")
-        assert near.relationships.count() < graph.relationships.count()
+        assert P._edges_into(graph, name).relationships.count() < graph.relationships.count()
         row = P.repo_network_lookup(graph, name).collect()[0]
         assert (row.nodes, row.edges) == batch_repo.get(name, (None, None))
         dev = P.developer_network_lookup(graph, name).collect()[0]

@@ -14,6 +14,7 @@ from repograph.operators import neighbors as NB
 from repograph.operators import pagerank
 from repograph.operators.pagerank import weighted_pagerank
 from repograph.plans import graph_jobs, network_jobs, serving_jobs
+from repograph.plans.networks import edges_touching
 from repograph.sources.graph import read_graph
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -122,10 +123,31 @@ def test_unlimited_ranking_matches_brute_force(spark):
     assert len({key(r) for r in got}) == len(got)
 
 
-def test_lookup_filters_reach_the_parquet_scan(spark, data_dir):
-    from repograph.plans.networks import lookup_graph
-
-    graph = read_graph(spark, f"{data_dir}/sf0.001")
-    text = plan_text(lookup_graph(graph, "quorvane/stackweld", "repo").relationships)
-    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "dst" in line]
-    assert pushed and "In(src" in pushed[0] and "dst" in pushed[0]
+def scanned_rows(plan) -> list[int]:
+    """Rows that each file scan of an executed plan returned."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return scanned_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return scanned_rows(plan.plan())
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    if not children and kind == "FileSourceScanExec":
+        return [plan.metrics().apply("numOutputRows").value()]
+    return [rows for child in children for rows in scanned_rows(child)]
+
+
+def test_lookup_skips_row_groups_and_broadcasts_few_ids(spark, tmp_path):
+    edges = spark.range(0, 400_000, 1, 4).selectExpr("id * 7 AS src", "id AS dst", "1.0D AS weight")
+    edges.write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/edges")
+    spark.createDataFrame([(250_000,), (250_007,)], "id bigint").write.parquet(f"{tmp_path}/ids")
+    found = edges_touching(spark.read.parquet(f"{tmp_path}/edges"), spark.read.parquet(f"{tmp_path}/ids"), "dst")
+    assert sorted(row.dst for row in found.collect()) == [250_000, 250_007]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert max(scanned_rows(plan)) <= 100_000
+    assert "BroadcastHashJoin" in plan.toString() and "SortMergeJoin" not in plan.toString()
+
+
+def test_edges_touching_no_ids_are_none(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (None, 3, 1.0)], "src bigint, dst bigint, weight double")
+    assert edges_touching(edges, spark.createDataFrame([], "id bigint"), "src", "dst").count() == 0
+    assert edges_touching(edges, spark.createDataFrame([(1,), (2,), (3,)], "id bigint"), "src", "dst").count() == 1
