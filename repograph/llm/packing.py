@@ -6,12 +6,14 @@ them from the longest piece down: each piece takes its successor, the smallest
 gap that holds it.  Pieces of one length that want the same gap are served by
 rank, the gap shrinks, and the rest go on to the next larger one.  Sequences
 that a shard leaves with room to spare give their pieces back, and the next
-round packs those together in fewer shards.
+round packs those together in fewer shards.  Packing ends when one shard holds all
+that is left, or when a round hardly saves any sequences.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 import zlib
@@ -182,17 +184,17 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def _placer(capacity: int, level: int, spare: float, last: bool):
-    """The function that packs one shard in round ``level``; done marks what stays placed."""
+def _placer(capacity: int, spare: float):
+    """The function that packs one shard; done marks the sequences that are full enough to stay."""
 
     def place(shard: pd.DataFrame) -> pd.DataFrame:
         number = int(shard.pop("shard").iloc[0])
         sequence, offset = best_fit(shard["length"].to_numpy(np.int64), capacity)
         filled = np.bincount(sequence, shard["length"])
         return shard.assign(
-            sequence_id=(level << 56) + (number << 28) + sequence,
+            sequence_id=(number << 28) + sequence,
             offset=offset,
-            done=last | (filled >= capacity * (1 - spare))[sequence],
+            done=(filled >= capacity * (1 - spare))[sequence],
         )
 
     return place
@@ -203,20 +205,24 @@ def pack(pieces: DataFrame, capacity: int, shard_rows: int = 100_000, spare: flo
 
     Adds sequence_id and offset; a sequence's pieces follow each other without a
     gap from offset 0.  A shard holds about ``shard_rows`` pieces.  Sequences with more than ``spare`` of their
-    room left are packed again until one shard holds all of them."""
+    room left are packed again until one shard holds all of them, or until that saves no more than
+    the share ``spare`` of them: pieces that fit no gap would otherwise be dealt out for ever."""
     columns = pieces.columns
     placed_schema = pieces.select(*columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("done")).schema
-    finished, waiting, level = [], pieces, 0
+    finished, waiting, level, used_shards, before = [], pieces, 0, 0, math.inf
     while True:
         rows = waiting.count()
         shards = max(1, -(-rows // shard_rows))
 
-        dealt = waiting.withColumn("shard", F.pmod(F.xxhash64(*columns, F.lit(level)), F.lit(shards)))
-        placed = saved(dealt.groupBy("shard").applyInPandas(_placer(capacity, level, spare, shards == 1), placed_schema), "packed")
-        finished.append(placed.filter("done").drop("done"))
-        if shards == 1:
+        # Shards are numbered on from round to round, so that no two sequences share an id.
+        dealt = waiting.withColumn("shard", F.pmod(F.xxhash64(*columns, F.lit(level)), F.lit(shards)) + F.lit(used_shards))
+        placed = saved(dealt.groupBy("shard").applyInPandas(_placer(capacity, spare), placed_schema), "packed")
+        if shards == 1 or placed.filter("offset = 0").count() >= before * (1 - spare):
+            finished.append(placed.drop("done"))
             break
-        waiting, level = placed.filter("NOT done").select(*columns), level + 1
+        finished.append(placed.filter("done").drop("done"))
+        before = placed.filter("offset = 0 AND NOT done").count()
+        waiting, level, used_shards = placed.filter("NOT done").select(*columns), level + 1, used_shards + shards
     result = finished[0]
     for more in finished[1:]:
         result = result.unionByName(more)

@@ -13,7 +13,7 @@ from repograph.llm.jobs import URL_RULES, tokenizer_file
 from repograph.llm.language import identify_languages, train_language_model
 from repograph.llm.mixing import mix_sources
 from repograph.llm.near_duplicates import near_duplicate_groups
-from repograph.llm.packing import pack_documents
+from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data
 from repograph.llm.search import top_documents
 from repograph.llm.secret_scan import scan_secrets
@@ -82,6 +82,16 @@ def test_packing(documents, empty):
     assert pack_documents(empty, model).count() == 0
 
 
+def test_packing_ends_when_no_piece_fits_a_gap(spark):
+    pieces = spark.range(400).withColumn("length", F.when(F.col("id") < 390, 1500).otherwise(500).cast("long"))
+    rows = pack(pieces, 2048, shard_rows=100).collect()
+    filled = collections.Counter()
+    for row in rows:
+        filled[row.sequence_id] += row.length
+    assert sorted(row.id for row in rows) == list(range(400))
+    assert len(filled) == 390 and max(filled.values()) <= 2048
+
+
 def test_mixing(spark, documents, empty):
     # Made-up corpus: one source holds most documents, one is too small for its target.
     rows = [(i, "w " * (1 + i * 7 % 90), "big" if i % 10 else "tiny" if i % 50 else None) for i in range(1500)]
