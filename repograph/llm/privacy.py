@@ -79,6 +79,16 @@ def _neighbours(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     return [(m[0], m.start(), m.end()) for m in before[-NEAR_WORDS:] + after[:NEAR_WORDS]]
 
 
+def _without(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with blanks in place of its entities, so that what touches one is a word of its own."""
+    parts, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join(parts) + text[at:]
+
+
 def _mentions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
@@ -103,7 +113,7 @@ def _count_words(wanted: np.ndarray):
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, texts in text_chunks(frame["text"].tolist()):
-                words = word_hashes(texts)[0]
+                words = word_hashes([_without(text, entities(text)) for text in texts])[0]
                 words, times = np.unique(words[wanted[words % np.uint64(FILTER_BITS)]], return_counts=True)
                 yield pd.DataFrame({"word": words.view(np.int64), "times": times})
 
@@ -115,7 +125,8 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_context
 
     A term counts as revealing if it stands next to the entity in at least
     ``min_contexts`` different surroundings and its disclosure reaches ``threshold``
-    (1: it stands nowhere else).  One row per input row: doc_id, the number of entities of
+    (1: it stands nowhere else).  Copies of a text count as often as they occur, but as one
+    surrounding.  One row per input row: doc_id, the number of entities of
     each kind, base_sha256 (of the entities' spans) and spans, written kind:start:end and
     joined by commas, revealing terms last.  Null texts have none.  Rows that
     share an id get the terms of all of them."""
@@ -123,16 +134,17 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_context
     kind = documents.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     near = "array<struct<entity: string, word: long, start: long, end: long, context: long>>"
-    found = saved(documents.select("doc_id", "text").mapInPandas(_mentions, f"doc_id {kind}, {counts}, base_sha256 string, base string, near {near}"), "mentions")
-    mentions = found.select("doc_id", F.inline("near"))
-    pairs = saved(mentions.groupBy("entity", "word").agg(F.countDistinct("context").alias("together")).filter(F.col("together") >= min_contexts), "pairs")
+    found = saved(documents.select("doc_id", "text").mapInPandas(_mentions, f"doc_id {kind}, {counts}, base_sha256 string, base string, near {near}").withColumn("row", F.monotonically_increasing_id()), "mentions")
+    mentions = found.select("row", "doc_id", F.inline("near"))
+    together = F.countDistinct("row", "start").alias("together")  # places, as in the totals below
+    pairs = saved(mentions.groupBy("entity", "word").agg(together, F.countDistinct("context").alias("contexts")).filter(F.col("contexts") >= min_contexts), "pairs")
 
     wanted = np.zeros(FILTER_BITS, bool)
     # At most FILTER_BITS numbers, whatever the corpus.
     wanted[[row[0] for row in pairs.select(F.pmod("word", F.lit(FILTER_BITS))).distinct().collect()]] = True
     shared = spark.sparkContext.broadcast(wanted)
     totals = documents.select("text").mapInPandas(lambda frames: _count_words(shared.value)(frames), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    entity_times = mentions.select("doc_id", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_times"))
+    entity_times = mentions.select("row", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_times"))
     size = found.count()
     own = -F.log(F.least(F.col("entity_times") / max(size, 1), F.lit(0.5)))
     mutual = F.log(F.least(F.col("together") / F.col("times"), F.lit(1.0))) + own

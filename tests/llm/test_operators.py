@@ -130,6 +130,19 @@ def test_personal_data_and_revealing_terms(spark, documents, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # Made-up mentions, each text many times; without ids, copies can only be told apart as rows.
+    texts = [f"note {i} about item{i} Zorblat z@example.org, and the rest{i} of it" for i in range(3)] * 20
+    texts += ["the note and it about of , "] * 100
+    for ids in (range(160), [None] * 160):
+        found = find_personal_data(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"))
+        if ids[0] is None:
+            assert found.count() == 160
+        else:
+            start = texts[0].index("Zorblat")
+            assert sum(f"term:{start}:{start + 7}" in row.spans for row in found.collect()) == 60
+
+
 def test_token_counts(documents, empty):
     found = {row.doc_id: row for row in count_tokens(documents, tokenizer_file("piece_bpe_32k.model")).collect()}
     assert (found[1].n_tokens, found[1].n_bytes, found[2].n_tokens) == (0, 0, 0) and found[11].over_limit
