@@ -4,8 +4,8 @@ Patterns find the protected entities: addresses, card and phone numbers.  A term
 mostly stands next to one entity reveals it even after the entity is masked.  How much it
 reveals is its pointwise mutual information with the entity as a share of the
 entity's own information, estimated from the whole corpus.  Terms above the
-disclosure threshold are removed where they stand by the entity, and entities are
-generalised to their kind.
+disclosure threshold are removed wherever they stand, and entities are generalised to
+their kind.
 """
 
 from __future__ import annotations
@@ -101,10 +101,8 @@ def _mentions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 hashes = word_hashes([word for word, _, _ in words])[0].view(np.int64).tolist() if words else []
                 context = zlib.crc32(repr(hashes).encode())
                 near += [{"entity": text[start:end], "word": h, "start": a, "end": b, "context": context} for h, (_, a, b) in zip(hashes, words)]
-            base = ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
-            rows.append([*(sum(kind == k for k, _, _ in spans) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base, near])
-        names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "near"]
-        yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+            rows.append([near])
+        yield pd.DataFrame(rows, columns=["near"])
 
 
 def _count_words(wanted: np.ndarray):
@@ -120,43 +118,75 @@ def _count_words(wanted: np.ndarray):
     return count
 
 
+def _find_places(wanted: np.ndarray):
+    """Describe the entities of every text, and find the places of the words that pass the filter ``wanted``."""
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for _, texts in text_chunks(frame.pop("text").tolist()):
+                spans = [entities(text) for text in texts]
+                bare = [_without(text, own) for text, own in zip(texts, spans)]
+                words, owner = word_hashes(bare)
+                chosen = wanted[words % np.uint64(FILTER_BITS)]
+                bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+                for text, own, first, end in zip(bare, spans, bounds, bounds[1:]):
+                    hits, places = np.flatnonzero(chosen[first:end]), []
+                    if len(hits):
+                        at = [m.span() for m in WORD.finditer(text)]
+                        places = [{"word": int(h), "start": at[i][0], "end": at[i][1]} for i, h in zip(hits, words[first:end][hits].view(np.int64))]
+                    base = ",".join(f"{kind}:{a}:{b}" for kind, a, b in own)
+                    rows.append([*(sum(kind == k for k, _, _ in own) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base, places])
+            names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "places"]
+            yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+
+    return find
+
+
+def _filter_of(words: DataFrame) -> np.ndarray:
+    """A filter that the ``word`` column passes; at most FILTER_BITS numbers, whatever the corpus."""
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[[row[0] for row in words.select(F.pmod("word", F.lit(FILTER_BITS))).distinct().collect()]] = True
+    return wanted
+
+
 def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_contexts: int = 3) -> DataFrame:
     """Find the personal data in every whole text of ``documents`` (doc_id, text).
 
     A term counts as revealing if it stands next to the entity in at least
     ``min_contexts`` different surroundings and its disclosure reaches ``threshold``
-    (1: it stands nowhere else).  Copies of a text count as often as they occur, but as one
+    (1: it stands nowhere else).  It is then marked in every text, also far from the entity.  Copies of a text count as often as they occur, but as one
     surrounding.  One row per input row: doc_id, the number of entities of
     each kind, base_sha256 (of the entities' spans) and spans, written kind:start:end and
-    joined by commas, revealing terms last.  Null texts have none.  Rows that
-    share an id get the terms of all of them."""
+    joined by commas, revealing terms last.  Null texts have none.  Ids may be null or repeat."""
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     near = "array<struct<entity: string, word: long, start: long, end: long, context: long>>"
-    found = saved(documents.select("doc_id", "text").mapInPandas(_mentions, f"doc_id {kind}, {counts}, base_sha256 string, base string, near {near}").withColumn("row", F.monotonically_increasing_id()), "mentions")
-    mentions = found.select("row", "doc_id", F.inline("near"))
+    near_entities = saved(documents.select("text").mapInPandas(_mentions, f"near {near}").withColumn("row", F.monotonically_increasing_id()), "mentions")
+    mentions = near_entities.select("row", F.inline("near"))
     together = F.countDistinct("row", "start").alias("together")  # places, as in the totals below
     pairs = saved(mentions.groupBy("entity", "word").agg(together, F.countDistinct("context").alias("contexts")).filter(F.col("contexts") >= min_contexts), "pairs")
 
-    wanted = np.zeros(FILTER_BITS, bool)
-    # At most FILTER_BITS numbers, whatever the corpus.
-    wanted[[row[0] for row in pairs.select(F.pmod("word", F.lit(FILTER_BITS))).distinct().collect()]] = True
-    shared = spark.sparkContext.broadcast(wanted)
+    shared = spark.sparkContext.broadcast(_filter_of(pairs))
     totals = documents.select("text").mapInPandas(lambda frames: _count_words(shared.value)(frames), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     entity_times = mentions.select("row", "entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_times"))
-    size = found.count()
+    size = near_entities.count()
     own = -F.log(F.least(F.col("entity_times") / max(size, 1), F.lit(0.5)))
     mutual = F.log(F.least(F.col("together") / F.col("times"), F.lit(1.0))) + own
-    revealing = pairs.join(totals, "word").join(entity_times, "entity").filter(mutual / own >= threshold).select("entity", "word")
+    revealing = saved(pairs.join(totals, "word").join(entity_times, "entity").filter(mutual / own >= threshold).select("word").distinct(), "revealing")
+
+    marked = spark.sparkContext.broadcast(_filter_of(revealing))
+    layout = f"doc_id {kind}, {counts}, base_sha256 string, base string, places array<struct<word: long, start: long, end: long>>"
+    found = saved(documents.select("doc_id", "text").mapInPandas(lambda frames: _find_places(marked.value)(frames), layout).withColumn("row", F.monotonically_increasing_id()), "places")
     terms = (
-        mentions.join(revealing, ["entity", "word"])
-        .select("doc_id", "start", "end").distinct()
-        .groupBy(F.col("doc_id").alias("of"))
+        found.select("row", F.inline("places"))
+        .join(revealing, "word", "left_semi")
+        .groupBy(F.col("row").alias("of"))
         .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms"))
     )
     term_spans = F.transform("terms", lambda t: F.concat_ws(":", F.lit(TERM), t["start"], t["end"]))
-    return found.join(terms, F.col("doc_id") == F.col("of"), "left").select(
+    return found.join(terms, F.col("row") == F.col("of"), "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), "base_sha256",
         F.array_join(F.concat(F.when(F.col("base") != "", F.array("base")).otherwise(F.array().cast("array<string>")), F.coalesce(term_spans, F.array().cast("array<string>"))), ",").alias("spans"),
     )

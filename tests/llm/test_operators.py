@@ -136,11 +136,19 @@ def test_copies_do_not_hide_revealing_terms(spark):
     texts += ["the note and it about of , "] * 100
     for ids in (range(160), [None] * 160):
         found = find_personal_data(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"))
-        if ids[0] is None:
-            assert found.count() == 160
-        else:
-            start = texts[0].index("Zorblat")
-            assert sum(f"term:{start}:{start + 7}" in row.spans for row in found.collect()) == 60
+        start = texts[0].index("Zorblat")
+        assert found.count() == 160 and found.filter(F.col("spans").contains(f"term:{start}:{start + 7}")).count() == 60
+
+
+def test_revealing_terms_are_marked_everywhere(spark):
+    # Made-up mentions: the name also stands far from the address, and in a text without it.
+    rows = [(i, f"note {i} about item{i} Zorblat z@example.org and the rest{i} of it") for i in range(8)]
+    rows += [(8, "\u00e9\U0001f600 it was zorblat who wrote"), (9, rows[0][1] + " and so on and on, said Zorblat")]
+    rows += [(100 + i, "the note and it about of") for i in range(200)]
+    found = {row.doc_id: row.spans for row in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[8] == "term:10:17" and found[100] == ""
+    last = len(rows[9][1])
+    assert found[9].endswith(f",term:{last - 7}:{last}") and found[9].count("term") == 2
 
 
 def test_token_counts(documents, empty):
