@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from repograph.llm.exact_duplicates import exact_duplicates
 from repograph.llm.jobs import URL_RULES, tokenizer_file
 from repograph.llm.language import identify_languages, train_language_model
@@ -17,6 +18,7 @@ from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data
 from repograph.llm.search import top_documents
 from repograph.llm.secret_scan import scan_secrets
+from repograph.llm.tables import saved
 from repograph.llm.token_counts import count_tokens
 from repograph.llm.url_filter import judge_urls
 
@@ -196,3 +198,20 @@ def test_urls(spark):
     assert (found[2].host, found[2].path, found[5].host, found[5].path) == ("example.com", "/en/1", "com", "") and found[6].verdict == "block"
     assert found[0].verdict == "allow" and len(found) == pages.count()
     assert judge_urls(pages.filter("false"), URL_RULES).count() == 0
+
+
+def test_pipeline_keeps_different_texts_without_or_with_one_id(spark):
+    # Made-up texts: 0 to 4 have no id, 5 to 9 share one, and each comes twice.
+    texts = [" ".join(f"the{i}word{j}" for j in range(30)) for i in range(10)]
+    rows = [(None if i < 5 else 7, text, "en", "a") for i, text in enumerate(texts)] * 2
+    rows += [(8, texts[0], "en", "a"), (9, texts[9] + " more", "en", "a"), (None, " ... ", "en", "a"), (7, None, "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.known_language, corpus_pipeline.without_near_copies, corpus_pipeline.mixed_sources):
+        docs = saved(stage(spark, docs, ""), "stage")
+        found = [(row.doc_id, row.text) for row in docs.collect()]
+        if stage is corpus_pipeline.without_copies:
+            assert len(found) == 13 and (8, texts[0]) in found
+        if stage is corpus_pipeline.known_language:
+            assert len(found) == 11
+    assert len(found) == 10 and {text.removesuffix(" more") for _, text in found} == set(texts)
+    assert {i for i, _ in found} <= {None, 7, 8, 9}
