@@ -1,6 +1,6 @@
 """Find secrets in texts and drop false positives with a random forest.
 
-Every long run of key-like characters is a candidate.  The forest judges it by its
+Every long run of key-like characters is a candidate, and so is any value assigned to a secret's name.  The forest judges it by its
 length and character transitions, by how much of it dictionary trigrams cover, by the
 source it comes from and by the words around it.  It learns from labelled findings.
 """
@@ -21,6 +21,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 KNOWN_KEYS = r"^(AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]+|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,})$"
 #: Names that are given to secrets where they are assigned.
 SECRET_NAMES = r"(?i)(token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*[\"']?$"
+#: The same names where they start a match, with what leads up to the value.
+ASSIGNMENT = r"[A-Za-z0-9_-]*?(?i:token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*"
+#: A value reaches to its closing quote, or else to white space, without punctuation at its end.
+VALUE = r"(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|[\"']?[^\s\"']*[^\s\"',;.)\]}])"
 #: A candidate of letters alone, or one word or number repeated with dashes, is text.
 PLAIN = r"^([A-Za-z]+|[-_=+/]+|[a-z]+([-/_][a-z]+)+|[0-9]+([-/][0-9]+)*)$"
 AROUND = 60
@@ -32,8 +36,9 @@ def candidates(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, source, start (code points), finding, and up to 60 characters
     before and after it.  Null texts have none."""
-    matches = F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"))
-    gaps = F.transform(F.split("text", CANDIDATE, -1), lambda gap: F.struct(F.length(gap).alias("length"), F.left(gap, F.lit(AROUND)).alias("head"), F.right(gap, F.lit(AROUND)).alias("tail")))
+    wanted = f"{ASSIGNMENT}{VALUE}|{CANDIDATE}"
+    matches = F.regexp_extract_all("text", F.lit(f"({wanted})"))
+    gaps = F.transform(F.split("text", wanted, -1), lambda gap: F.struct(F.length(gap).alias("length"), F.left(gap, F.lit(AROUND)).alias("head"), F.right(gap, F.lit(AROUND)).alias("tail")))
     found = documents.select("doc_id", "source", matches.alias("matches"), gaps.alias("gaps")).filter(F.size("matches") > 0)
     starts = F.aggregate(
         F.arrays_zip("matches", F.slice("gaps", 1, F.size("matches")).alias("gaps")),
@@ -44,17 +49,21 @@ def candidates(documents: DataFrame) -> DataFrame:
         ),
         lambda state: state["starts"],
     )
-    return found.withColumn("starts", starts).select("doc_id", "source", "gaps", F.posexplode("matches").alias("at", "finding"), "starts").select(
-        "doc_id", "source", F.col("starts")[F.col("at")].alias("start"), "finding",
-        F.col("gaps")[F.col("at")]["tail"].alias("before"), F.col("gaps")[F.col("at") + 1]["head"].alias("after"),
+    each = found.withColumn("starts", starts).select("doc_id", "source", "gaps", F.posexplode("matches").alias("at", "match"), "starts")
+    # The name belongs to the words before the finding.
+    name = F.regexp_extract("match", f"^{ASSIGNMENT}[\"']?(?=[^\"'])", 0)
+    return each.withColumn("name", name).select(
+        "doc_id", "source", (F.col("starts")[F.col("at")] + F.length("name")).alias("start"), F.expr("substring(match, length(name) + 1)").alias("finding"),
+        F.right(F.concat(F.col("gaps")[F.col("at")]["tail"], "name"), F.lit(AROUND)).alias("before"), F.col("gaps")[F.col("at") + 1]["head"].alias("after"),
     )
 
 
 def labelled_by_format(findings: DataFrame) -> DataFrame:
     """Label the findings that are beyond doubt: known key formats and values assigned to a
-    secret's name are secrets (1), plain words and numbers are not (0)."""
+    secret's name are secrets (1), plain words and numbers are not (0).  Shorter or otherwise
+    unusual values are never beyond doubt."""
     certain = F.col("finding").rlike(KNOWN_KEYS) | (F.col("before").rlike(SECRET_NAMES) & F.col("finding").rlike("[0-9]"))
-    return findings.withColumn("label", F.when(certain, 1.0).when(F.col("finding").rlike(PLAIN), 0.0)).filter("label IS NOT NULL")
+    return findings.withColumn("label", F.when(certain, 1.0).when(F.col("finding").rlike(PLAIN), 0.0)).filter(F.col("label").isNotNull() & F.col("finding").rlike(f"^{CANDIDATE}$"))
 
 
 def _share(pattern: str) -> Column:

@@ -17,7 +17,7 @@ from repograph.llm.near_duplicates import near_duplicate_groups
 from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data
 from repograph.llm.search import top_documents
-from repograph.llm.secret_scan import scan_secrets
+from repograph.llm.secret_scan import candidates, scan_secrets
 from repograph.llm.tables import saved
 from repograph.llm.token_counts import count_tokens
 from repograph.llm.url_filter import judge_urls
@@ -189,6 +189,16 @@ def test_secrets(spark, documents, empty):
     assert scan_secrets(empty).count() == 0
 
 
+def test_any_value_of_a_secrets_name_is_a_candidate(spark):
+    # Made-up credentials.
+    texts = ['password = "Tr0ub4dor&3"', "so SOME_LONG_SERVICE_PASSWORD: 'two words' x", "my_password=a&b, and 0123456789abcdef0123", "a_long_name_of_a_token=", '{"token":"x","n":1}', "no secret here"]
+    found = candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a"))).collect()
+    assert sorted((row.doc_id, row.finding) for row in found) == [
+        (0, "Tr0ub4dor&3"), (1, "two words"), (2, "0123456789abcdef0123"), (2, "a&b"), (3, "a_long_name_of_a_token="), (4, "x"),
+    ]
+    assert all(texts[row.doc_id][row.start :].startswith(row.finding) for row in found)
+
+
 def test_urls(spark):
     # Made-up addresses.
     urls = [None, "no address", "http://Example.COM/en/1?x#y", "http://www.example.com/en/", "http://a.net/fr/x", "http://com?q=/en/", "https://x.org/fr/", "http://x.org"]
