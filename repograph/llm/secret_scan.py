@@ -22,7 +22,7 @@ KNOWN_KEYS = r"^(AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]+|AIz
 #: Names that are given to secrets where they are assigned.
 SECRET_NAMES = r"(?i)(token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*[\"']?$"
 #: The same names where they start a match, with what leads up to the value.
-ASSIGNMENT = r"[A-Za-z0-9_-]*?(?i:token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*"
+ASSIGNMENT = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]*?(?i:token|secret|password|passwd|api_?key|access_?key)[\"']?\s*[:=]\s*"
 #: A value reaches to its closing quote, or else to white space, without punctuation at its end.
 VALUE = r"(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|[\"']?[^\s\"']*[^\s\"',;.)\]}])"
 #: A candidate of letters alone, or one word or number repeated with dashes, is text.
