@@ -1,21 +1,48 @@
-"""Edge values must be plain numbers: anything else stops the job before it writes."""
+"""Edge values must read as numbers: anything else stops the job before it writes."""
+
+import math
 
 import pytest
 from pyspark.errors import PySparkException
 
 from repograph.plans.pagerank_jobs import run_pagerank_job
 from repograph.session import fresh_folder
-from repograph.sources.edge_dump import coerce_edges
+from repograph.sources.edge_dump import EdgeValueError, checked_edges, coerce_edges
 from repograph.sources.graph import read_graph
 
 
-@pytest.mark.parametrize("row", [("1\n", "2", "1"), ("1", "2\r\n", "1"), ("1", "2", "1.5\n"), (" 1", "2", "1"), ("1", None, "1")])
+WEIGHTS = {
+    "5": 5.0, "+.5": 0.5, "5.": 5.0, "-1e3": -1000.0, "1.5E-2": 0.015, "1.5d": 1.5, "2F": 2.0, "1e2D": 100.0, "3f": 3.0,
+    " 1.5 ": 1.5, "1.5\n": 1.5, "\r\n\t\x007\x1f": 7.0, "NaN": math.nan, "-NaN": math.nan, "Infinity": math.inf,
+    "-Infinity": -math.inf, "0x1.8p1": 3.0, "0X.8P+1d": 1.0, "0x1.p-1": 0.5, "1e999": math.inf, "0.1": 0.1,
+}
+BAD_WEIGHTS = ["", " ", "nan", "inf", "infinity", "INFINITY", "NaNd", "1.5dd", "1 5", "\u00a01", "0x1", "0x1.8", "0xp1", "1e", ".", "--1", "1,5", "\u0661"]
+
+
+def text_edges(spark, *rows):
+    return spark.createDataFrame(list(rows), "src string, dst string, weight string")
+
+
+def test_every_form_of_a_weight_is_read(spark):
+    frame = text_edges(spark, *[(str(i), "-7", text) for i, text in enumerate(WEIGHTS)])
+    got = {row.src: row.weight for row in checked_edges(frame).collect()}
+    for i, (text, value) in enumerate(WEIGHTS.items()):
+        assert got[i] == value or (math.isnan(value) and math.isnan(got[i])), text
+
+
+@pytest.mark.parametrize("text", BAD_WEIGHTS)
+def test_other_weights_are_refused(spark, text):
+    with pytest.raises(EdgeValueError):
+        checked_edges(text_edges(spark, ("1", "2", "3"), ("1", "2", text)))
+
+
+@pytest.mark.parametrize("row", [("1\n", "2", "1"), ("1", "2\r\n", "1"), ("1.0", "2", "1"), (" 1", "2", "1"), ("1", None, "1"), ("9" * 19, "1", "1")])
 def test_bad_values_are_refused(spark, row):
-    frame = spark.createDataFrame([("3", "4", "2"), row], "src string, dst string, weight string")
+    frame = text_edges(spark, ("3", "4", "2"), row)
     with pytest.raises(PySparkException):
         coerce_edges(frame).collect()
     frame.createOrReplaceTempView("bad_edges")
-    with pytest.raises(PySparkException):
+    with pytest.raises(EdgeValueError):
         run_pagerank_job(spark, "bad_edges", "bad_ranks", iterations=1, out_location=fresh_folder(spark, "bad"))
     assert not spark.catalog.tableExists("bad_ranks")
 
