@@ -32,3 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder name under the shared folder, for one run of a job."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, none if it does not exist.
+
+    Asks the file system that Spark uses for the path, so shared and remote folders work."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []

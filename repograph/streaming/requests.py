@@ -10,9 +10,9 @@ streams here
   window or seed instead of being dropped by a watermark, and
 * write every micro-batch through ``foreachBatch`` into a
   :class:`~repograph.sources.store.BatchTable`, where a batch counts only once
-  committed.  With the query's checkpoint this gives a result that is the same
-  whether the stream ran once or was stopped and resumed: a re-run micro-batch
-  writes the same rows again and readers keep the latest rows per key.
+  committed.  Rows carry the number of their micro-batch and readers keep the latest
+  row per key, so a result is the same whether the stream ran once or was stopped and
+  resumed.  Merged batches keep only the latest rows, so the tables stay as small as their keys.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ HOURLY_COUNTS_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("kind", T.StringType()),
         T.StructField("requests", T.LongType()),
+        T.StructField("micro_batch", T.LongType()),
     ]
 )
 SEED_COUNTS_SCHEMA = T.StructType(
@@ -43,6 +44,7 @@ SEED_COUNTS_SCHEMA = T.StructType(
         T.StructField("center", T.StringType()),
         T.StructField("requests", T.LongType()),
         T.StructField("first_received_at", T.TimestampType()),
+        T.StructField("micro_batch", T.LongType()),
     ]
 )
 
@@ -79,16 +81,24 @@ def seed_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest committed micro-batch (the batch id is the ``group``)."""
-    values = [c for c in rows.columns if c not in keys and c != "group"]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "group").alias("_v")).select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in values]
-    )
+class RunningRows:
+    """The running result of a stream: per ``keys``, the row of its latest micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+        self.keys = keys
+        self.table = BatchTable(spark, root, schema, merge=self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.table.schema.fieldNames() if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "micro_batch").alias("_v")).select(
+            *self.keys, *[F.col(f"_v.{name}").alias(name) for name in values]
+        )
 
+    def add(self, rows: DataFrame, micro_batch: int) -> None:
+        self.table.append(rows.withColumn("micro_batch", F.lit(micro_batch).cast("long")), "rows")
 
-def _batch_group(batch_id: int) -> str:
-    return f"{batch_id:020d}"
+    def read(self) -> DataFrame:
+        return self._latest(self.table.read()).drop("micro_batch")
 
 
 def _run(frame: DataFrame, handle, checkpoint: str) -> None:
@@ -110,14 +120,14 @@ def run_hourly_request_counts(stream: DataFrame, out_folder: str) -> DataFrame:
     again with the same folder to resume.
     """
     spark = stream.sparkSession
-    table = BatchTable(spark, f"{out_folder.rstrip('/')}/counts", HOURLY_COUNTS_SCHEMA)
+    counts = RunningRows(spark, f"{out_folder.rstrip('/')}/counts", HOURLY_COUNTS_SCHEMA, ["window_start", "kind"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            table.write(batch, _batch_group(batch_id))
+            counts.add(batch, batch_id)
 
     _run(hourly_counts(distinct_request_stream(stream)), handle, f"{out_folder}/checkpoint")
-    return latest_rows(table.read(), ["window_start", "kind"])
+    return counts.read()
 
 
 def run_network_request_stream(
@@ -138,20 +148,19 @@ def run_network_request_stream(
     spark = stream.sparkSession
     root = out_folder.rstrip("/")
     store = NetworkStore(spark, f"{root}/store")
-    counts = BatchTable(spark, f"{root}/seed-counts", SEED_COUNTS_SCHEMA)
+    counts = RunningRows(spark, f"{root}/seed-counts", SEED_COUNTS_SCHEMA, ["kind", "center"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         batch.persist()
         try:
-            counts.write(batch, _batch_group(batch_id))
+            counts.add(batch, batch_id)
             update_store(graph, store, batch.select("kind", "center"), k)
         finally:
             batch.unpersist()
 
     _run(seed_counts(distinct_request_stream(stream)), handle, f"{root}/checkpoint")
-    latest = latest_rows(counts.read(), ["kind", "center"])
-    return network_sizes(store.read()).join(latest, ["kind", "center"]).select(
+    return network_sizes(store.read()).join(counts.read(), ["kind", "center"]).select(
         "key", "kind", "center", "nodes", "edges", "requests", "first_received_at"
     )

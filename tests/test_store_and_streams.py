@@ -7,13 +7,15 @@ import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repograph.plans import serving_jobs as SJ
 from repograph.session import fresh_folder
 from repograph.sources.graph import read_graph, table_path
 from repograph.sources.network_json import export_networks
 from repograph.sources.requests import network_requests, read_requests
-from repograph.sources.store import NetworkStore
+from repograph.sources import store as batch_store
+from repograph.sources.store import BatchTable, NetworkStore
 from repograph.streaming import requests as ST
 
 
@@ -191,3 +193,38 @@ def test_compaction_keeps_contents_and_later_appends(spark, data_dir):
     assert len(store.table.committed()) == 1
     store.append(store.read().withColumn("key", F.lit("later")).limit(1))
     assert store.read().count() == len(before) + 1
+
+
+def test_batches_and_log_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(batch_store, "MERGED_BATCHES", 3)
+    monkeypatch.setattr(batch_store, "EPOCH_COMMITS", 4)
+    table = BatchTable(spark, fresh_folder(spark, "many"), T.StructType([T.StructField("n", T.LongType())]))
+    for n in range(10):
+        table.append(spark.range(n, n + 1).toDF("n"), "rows")
+        assert len(table.committed()) <= 8
+    assert sorted(row.n for row in table.read().collect()) == list(range(10))
+    assert sorted(batch.level for batch in table.committed()) == [0, 2]
+    read = [f"{table.root}/log/epoch={epoch}" for epoch in table._epochs()]
+    assert sum(name.endswith(".parquet") for folder in read for name in os.listdir(folder)) <= 12
+    # A commit that was under way while the next epoch began is still seen.
+    late = table._epochs()[0]
+    monkeypatch.setattr(table, "_epochs", lambda: [late])
+    monkeypatch.setattr(batch_store, "EPOCH_COMMITS", 1000)
+    table.write(spark.range(99, 100).toDF("n"), "rows")
+    monkeypatch.undo()
+    assert table.read().count() == 11
+    # Of two merges of the same batches only the first counts.
+    batches = table.committed()
+    table.compact("rows")
+    table._merge(batches, 5)
+    assert table.read().count() == 11
+
+
+def test_running_rows_keep_the_latest_value(spark, monkeypatch):
+    monkeypatch.setattr(batch_store, "MERGED_BATCHES", 2)
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()), T.StructField("micro_batch", T.LongType())])
+    rows = ST.RunningRows(spark, fresh_folder(spark, "running"), schema, ["k"])
+    for batch in (0, 1, 1, 2, 3, 4):
+        rows.add(spark.createDataFrame([(batch % 2, batch), (7, batch)], "k long, v long"), batch)
+    assert {row.k: row.v for row in rows.read().collect()} == {0: 4, 1: 3, 7: 4}
+    assert rows.table.read().count() < 8
