@@ -6,7 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repograph.llm import exact_duplicates, language, mixing, near_duplicates, packing, privacy, search, secret_scan, token_counts, url_filter
+from repograph.llm import (
+    exact_duplicates,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    privacy,
+    search,
+    secret_scan,
+    token_counts,
+    url_filter,
+    whitening,
+)
 from repograph.llm.tables import read_documents
 
 SEQUENCE_TOKENS = 2048
@@ -74,3 +87,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Key-like strings in all documents, and which of them are secrets."""
     return secret_scan.scan_secrets(read_documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, in steps of a 64th."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return whitening.whiten(whitening.whole_number_vectors(embeddings, 64, 1_000_000), 16)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return main_text.extract_main_text(pages, main_text.train_extractor(pages))
