@@ -118,6 +118,10 @@ def _count_words(wanted: np.ndarray):
     return count
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _find_places(wanted: np.ndarray):
     """Describe the entities of every text, and find the places of the words that pass the filter ``wanted``."""
 
@@ -130,14 +134,14 @@ def _find_places(wanted: np.ndarray):
                 words, owner = word_hashes(bare)
                 chosen = wanted[words % np.uint64(FILTER_BITS)]
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-                for text, own, first, end in zip(bare, spans, bounds, bounds[1:]):
+                for whole, text, own, first, end in zip(texts, bare, spans, bounds, bounds[1:]):
                     hits, places = np.flatnonzero(chosen[first:end]), []
                     if len(hits):
                         at = [m.span() for m in WORD.finditer(text)]
                         places = [{"word": int(h), "start": at[i][0], "end": at[i][1]} for i, h in zip(hits, words[first:end][hits].view(np.int64))]
                     base = ",".join(f"{kind}:{a}:{b}" for kind, a, b in own)
-                    rows.append([*(sum(kind == k for k, _, _ in own) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base, places])
-            names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "places"]
+                    rows.append([*(sum(kind == k for k, _, _ in own) for kind in KINDS), _sha256(base), base, _sha256(whole), places])
+            names = [*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "text_sha256", "places"]
             yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
 
     return find
@@ -158,7 +162,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_context
     (1: it stands nowhere else).  It is then marked in every text, also far from the entity.  Copies of a text count as often as they occur, but as one
     surrounding.  One row per input row: doc_id, the number of entities of
     each kind, base_sha256 (of the entities' spans) and spans, written kind:start:end and
-    joined by commas, revealing terms last.  Null texts have none.  Ids may be null or repeat."""
+    joined by commas, revealing terms last, and text_sha256, which tells the texts of a repeated id apart.  Null texts have none.  Ids may be null or repeat."""
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
@@ -177,7 +181,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_context
     revealing = saved(pairs.join(totals, "word").join(entity_times, "entity").filter(mutual / own >= threshold).select("word").distinct(), "revealing")
 
     marked = spark.sparkContext.broadcast(_filter_of(revealing))
-    layout = f"doc_id {kind}, {counts}, base_sha256 string, base string, places array<struct<word: long, start: long, end: long>>"
+    layout = f"doc_id {kind}, {counts}, base_sha256 string, base string, text_sha256 string, places array<struct<word: long, start: long, end: long>>"
     found = saved(documents.select("doc_id", "text").mapInPandas(lambda frames: _find_places(marked.value)(frames), layout).withColumn("row", F.monotonically_increasing_id()), "places")
     terms = (
         found.select("row", F.inline("places"))
@@ -189,6 +193,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, min_context
     return found.join(terms, F.col("row") == F.col("of"), "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), "base_sha256",
         F.array_join(F.concat(F.when(F.col("base") != "", F.array("base")).otherwise(F.array().cast("array<string>")), F.coalesce(term_spans, F.array().cast("array<string>"))), ",").alias("spans"),
+        "text_sha256",
     )
 
 
@@ -205,8 +210,10 @@ def sanitised(text: str | None, spans: str) -> str | None:
 
 
 def sanitise(documents: DataFrame, personal_data: DataFrame) -> DataFrame:
-    """Replace text in ``documents`` by its sanitised form, given the result of :func:`find_personal_data`."""
-    spans = personal_data.select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans"))
-    joined = documents.join(spans, F.col("doc_id") == F.col("_of"), "left")
+    """Replace text in ``documents`` by its sanitised form, given the result of :func:`find_personal_data`.
+
+    Rows are matched by id and text, so null and repeated ids get their own spans and each row stays one."""
+    spans = personal_data.groupBy(F.col("doc_id").alias("_of"), F.col("text_sha256").alias("_sha256")).agg(F.first("spans").alias("_spans"))
+    same = F.col("doc_id").eqNullSafe(F.col("_of")) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_sha256"))
     clean = F.pandas_udf(lambda texts, spans: pd.Series([sanitised(t, s or "") for t, s in zip(texts, spans)], dtype=object), "string")
-    return joined.withColumn("text", clean("text", "_spans")).select(documents.columns)
+    return documents.join(spans, same, "left").withColumn("text", clean("text", "_spans")).select(documents.columns)
