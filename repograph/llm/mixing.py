@@ -3,10 +3,11 @@
 A source whose target is a fraction of its size takes some of its documents, one
 above its size repeats some.  Every document starts with the same number of
 copies, a whole part and a fraction.  The fractions are rounded by pivotal
-sampling: of two documents, one passes words of its fraction to the other at random,
-fairly, until one of them is whole.  The words of the pair stay the same, so a
-source misses its target by at most one document.  This runs in blocks; what each
-block leaves open goes up a tree until one document per source remains.
+sampling: of two documents, the larger becomes whole at random, fairly, and passes the words
+that this adds or takes to the smaller one.  Pairs run from the largest document to the smallest, so
+what a large one leaves is made up for by the smaller ones.  This runs in blocks; the smallest
+document of each stays open, with the words still owed, and goes up a tree until one per source remains.
+A source so misses its target by about one of its smallest documents, unless these can't make up for a large one.
 """
 
 from __future__ import annotations
@@ -44,34 +45,32 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     )
 
 
-def _named(value: Column, body) -> Column:
-    """Give a value a name inside an expression, so that it is computed once."""
-    return F.transform(F.array(value), body)[0]
+def _whole_copies(document: Column, due: Column, most: float) -> Column:
+    """Copies whose expected number is what is ``due`` to a document, within 0 and ``most`` in all."""
+    copies = F.floor(due + document["chance"]).cast("double")
+    return F.greatest(-document["whole"].cast("double"), F.least(copies, F.lit(float(int(most))) - document["whole"]))
 
 
-def _pivot(members: Column) -> Column:
-    """Pass fractions along a block: the documents made whole, and at most one open one."""
+def _pivot(members: Column, most: float) -> Column:
+    """Round the fractions of a block, largest document first; the last one stays open.
 
-    def with_share(document: Column, share: Column) -> Column:
-        near = F.when(share < WHOLE, 0.0).when(share > 1 - WHOLE, 1.0).otherwise(share)
-        return document.withField("share", near)
+    ``owed`` are words that larger documents of the source were due beyond what they took."""
 
-    def moved(state: Column, pair: Column) -> Column:
-        a, b = pair["a"], pair["b"]
-        to_a = F.least((1 - a["share"]) * a["size"], b["share"] * b["size"])
-        to_b = F.least(a["share"] * a["size"], (1 - b["share"]) * b["size"])
-        chance = F.pmod(F.xxhash64(a["order"], b["order"], F.lit(7)), F.lit(1 << 40)) / float(1 << 40)
-        words = _named(F.struct(to_a.alias("to_a"), to_b.alias("to_b")), lambda w: F.when(chance * (w["to_a"] + w["to_b"]) < w["to_b"], w["to_a"]).otherwise(-w["to_b"]))
-        after = _named(words, lambda w: F.array(with_share(a, a["share"] + w / a["size"]), with_share(b, b["share"] - w / b["size"])))
-        is_open = lambda d: (d["share"] > 0) & (d["share"] < 1)
-        return _named(after, lambda two: F.struct(F.filter(two, is_open)[0].alias("open"), F.concat(state["whole"], F.filter(two, lambda d: ~is_open(d))).alias("whole")))
+    def rounded(state: Column, document: Column) -> Column:
+        # What is due to this document: its own fraction and all that was passed on to it.
+        due = state["owed"] + document["owed"] + document["share"] * document["size"]
+        taken = _whole_copies(document, due / document["size"], most)
+        done = document.withField("share", taken).withField("owed", F.lit(0.0)).withField("open", F.lit(False))
+        return F.struct((due - taken * document["size"]).alias("owed"), F.array_append(state["done"], done).alias("done"))
 
-    nothing = F.filter(members, lambda d: F.lit(False))
-    start = F.struct(F.get(nothing, F.lit(0)).alias("open"), nothing.alias("whole"))
-    step = lambda state, document: F.when(state["open"].isNull(), F.struct(document.alias("open"), state["whole"].alias("whole"))).otherwise(
-        moved(state, F.struct(state["open"].alias("a"), document.alias("b")))
+    start = F.struct(F.lit(0.0).alias("owed"), F.filter(members, lambda d: F.lit(False)).alias("done"))
+    last = F.element_at(members, -1)
+    return F.aggregate(
+        F.slice(members, 1, F.size(members) - 1),
+        start,
+        rounded,
+        lambda state: F.array_append(state["done"], last.withField("owed", last["owed"] + state["owed"])),
     )
-    return F.aggregate(members, start, step, lambda state: F.concat(state["whole"], F.filter(F.array(state["open"]), lambda d: d.isNotNull())))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
@@ -91,12 +90,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
         .withColumn("share", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
         .withColumn("share", F.when((F.col("size") == 0) | (F.col("share") < WHOLE), 0.0).otherwise(F.col("share")))
         .withColumn("order", F.xxhash64("doc_id", "size"))
-        .select("source", "documents", "order", "doc_id", "size", "source_size", "target", "whole", "share")
+        .withColumn("chance", F.pmod(F.xxhash64("order", F.lit(7)), F.lit(1 << 40)) / float(1 << 40))
+        .withColumn("open", F.col("share") > 0)
+        .withColumn("owed", F.lit(0.0))
+        .select("source", "documents", "order", "doc_id", "size", "source_size", "target", "whole", "share", "chance", "open", "owed")
     )
-    is_open = (F.col("share") > 0) & (F.col("share") < 1)
-    parts, waiting = [shares.filter(~is_open)], shares.filter(is_open)
+    parts, waiting = [shares.filter("NOT open")], shares.filter("open")
     left = targets.agg(F.max("documents")).first()[0] or 0
-    # Largest first, so that what stays open at the end of a block is small.
     document = F.struct("size", *[c for c in shares.columns if c not in ("source", "documents", "size")])
     while left > 1:
         blocks = F.ceil(F.col("documents") / BLOCK)
@@ -104,13 +104,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
             waiting.withColumn("documents", blocks)
             .groupBy("source", "documents", F.pmod(F.xxhash64("order", F.lit(left)), "documents").alias("block"))
             .agg(F.sort_array(F.collect_list(document), asc=False).alias("members"))
-            .select("source", "documents", F.inline(_pivot(F.col("members")))),
+            .select("source", "documents", F.inline(_pivot(F.col("members"), most))),
             "rounded",
         )
-        parts.append(rounded.filter(~is_open))
-        waiting, left = rounded.filter(is_open), -(-left // BLOCK)
-    chance = F.pmod(F.xxhash64("order", F.lit(11)), F.lit(1 << 40)) / float(1 << 40)
-    result = waiting.withColumn("share", (chance < F.col("share")).cast("double"))
+        parts.append(rounded.filter("NOT open"))
+        waiting, left = rounded.filter("open"), -(-left // BLOCK)
+    last = F.struct("chance", "whole")
+    result = waiting.withColumn("share", _whole_copies(last, F.col("share") + F.col("owed") / F.col("size"), most))
     for part in parts:
         result = result.unionByName(part)
     copies = (F.col("whole") + F.col("share")).cast("long")

@@ -15,7 +15,7 @@ from repograph.llm.language import identify_languages, train_language_model
 from repograph.llm.mixing import mix_sources
 from repograph.llm.near_duplicates import near_duplicate_groups
 from repograph.llm.packing import pack, pack_documents
-from repograph.llm.privacy import find_personal_data
+from repograph.llm.privacy import find_personal_data, sanitise
 from repograph.llm.search import top_documents
 from repograph.llm.secret_scan import candidates, scan_secrets
 from repograph.llm.tables import saved
@@ -109,6 +109,36 @@ def test_mixing(spark, documents, empty):
     assert mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_sources_come_near_their_targets(spark, data_dir, folder):
+    documents = spark.read.parquet(f"{data_dir}/{folder}/documents.parquet")
+    mixed = mix_sources(documents).join(documents.select("doc_id", "source"), "doc_id").toPandas()
+    sizes = mixed.groupby("source", dropna=False)["size"].sum()
+    # Targets filled up step by step: sources at three times their size stop, the rest share what is left.
+    weights = dict(zip(sorted(sizes.index, key=lambda name: (name is None, name)), [5, 2, 1] * len(sizes)))
+    targets, left, sharing = {}, float(sizes.sum()), set(sizes.index)
+    while sharing:
+        unit = left / sum(weights[name] for name in sharing)
+        full = {name for name in sharing if unit * weights[name] > 3 * sizes[name]}
+        for name in full or sharing:
+            targets[name] = 3.0 * sizes[name] if full else unit * weights[name]
+        left -= sum(targets[name] for name in full)
+        sharing = sharing - full if full else set()
+    for name, rows in mixed.groupby("source", dropna=False):
+        assert abs(rows["target"].iloc[0] - targets[name]) < 1e-6 * targets[name]
+        assert abs(rows["taken"].sum() - targets[name]) <= max(0.01 * targets[name], rows["size"].quantile(0.2)), name
+        assert (rows["taken"] <= 3 * rows["size"]).all()
+
+
+def test_sanitising_matches_rows(spark):
+    # Made-up addresses; ids are null or shared by different texts.
+    rows = [(None, "mail a@b.example now", 1), (None, "nothing", 2), (5, "mail longer.name@d.example", 3), (5, "c@d.example", 4), (5, "c@d.example", 5), (6, None, 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, spans long")
+    clean = {row.spans: row.text for row in sanitise(frame, find_personal_data(frame)).collect()}
+    assert clean == {1: "mail <email> now", 2: "nothing", 3: "mail <email>", 4: "<email>", 5: "<email>", 6: None}
+    assert sanitise(frame, find_personal_data(frame)).count() == len(rows)
+
+
 def test_languages(spark, documents, empty):
     german, english = "der die und ist nicht mit ein schon", "the and of is not with this there"
     rows = [(i, (german if i % 2 else english)[i % 9 :], "de" if i % 2 else "en") for i in range(60)]
