@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from repograph.operators import communities, paths, related, structure
 from repograph.operators import edges as E
-from repograph.operators import related
 from repograph.operators import stats as S
 from repograph.session import fresh_folder, shared_folder
-from repograph.sources.graph import Graph, read_graph
+from repograph.sources.edge_exports import EDGES, edge_table, load_edge_exports
+from repograph.sources.graph import Graph, read_graph, table_path
 from repograph.sources.layout import write_layout
 
 
@@ -68,3 +69,45 @@ def graph_layout(spark: SparkSession, folder: str) -> DataFrame:
 def repos_by_shared_developers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of repositories with developers in common, and how many."""
     return related.repos_by_shared_developers(read_graph(spark, folder))
+
+
+def edge_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph's edges after loading the dated exports, each replacing the pairs that it holds."""
+    table = edge_table(spark, fresh_folder(spark, "edges"))
+    table.write(read_graph(spark, folder).relationships, EDGES)
+    return load_edge_exports(table, spark.read.parquet(table_path(folder, "edge_dump")))
+
+
+def repo_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The community of closely related repositories that each belongs to."""
+    return communities.repo_communities(read_graph(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deeply each repository and developer is embedded in the graph's dense core."""
+    return structure.core_numbers(read_graph(spark, folder))
+
+
+def clustering_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each vertex's neighbours are neighbours of each other."""
+    return structure.clustering_coefficients(read_graph(spark, folder))
+
+
+def repo_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest links that still hold the repositories together."""
+    return structure.repo_backbone(read_graph(spark, folder))
+
+
+def influence_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many vertices lead to each repository within one, two and three steps."""
+    return structure.influence_reach(read_graph(spark, folder))
+
+
+def mutual_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vertices that all lead to each other, and whether anything leads out of them."""
+    return paths.mutual_groups(read_graph(spark, folder).relationships)
+
+
+def landmark_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely every repository is tied to the 30 most influential ones."""
+    return paths.landmark_distances(read_graph(spark, folder))

@@ -28,3 +28,9 @@ def network_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Serve network requests as they arrive, storing each new network once."""
     stream = ST.read_request_stream(spark, f"{folder}/{REQUEST_TABLE}")
     return ST.run_network_request_stream(read_graph(spark, folder), stream, fresh_folder(spark, "request-stream"))
+
+
+def request_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of requests for each repository, from the request stream, late arrivals included."""
+    stream = ST.read_request_stream(spark, f"{folder}/{REQUEST_TABLE}")
+    return ST.run_request_bursts(stream, fresh_folder(spark, "request-bursts"))

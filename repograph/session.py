@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,18 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared folder and read back, for ``frame.transform(stored)``.
+
+    Cuts the lineage like a checkpoint.  A checkpoint keeps the size that Spark estimated for its rows, though, and a
+    loop that joins its own results multiplies these estimates until planning takes longer than the work.  A written table
+    has its true size, by which Spark also sees when a side is small enough to broadcast."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "stored")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, none if it does not exist.
 

@@ -17,7 +17,7 @@ streams here
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,18 @@ SEED_COUNTS_SCHEMA = T.StructType(
 )
 
 
+BURSTS_SCHEMA = T.StructType(
+    [
+        T.StructField("center", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("micro_batch", T.LongType()),
+    ]
+)
+BURST_GAP = "INTERVAL 30 MINUTES"
+
+
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The request log at ``path``, a folder of files or a glob, as a stream with the declared schema."""
     reader = spark.readStream.schema(REQUESTS_SCHEMA)
@@ -164,3 +176,54 @@ def run_network_request_stream(
     return network_sizes(store.read()).join(counts.read(), ["kind", "center"]).select(
         "key", "kind", "center", "nodes", "edges", "requests", "first_received_at"
     )
+
+
+def joined_bursts(bursts: DataFrame, *split: Column) -> DataFrame:
+    """Join the bursts of a center that are at most BURST_GAP apart; ``split`` confines this to parts of a center."""
+    own = Window.partitionBy("center", *split).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("started_at") > before + F.expr(BURST_GAP), F.lit(True))
+    numbered = bursts.withColumn("starts", starts.cast("int")).withColumn("burst", F.sum("starts").over(own))
+    return (
+        numbered.groupBy("center", *split, "burst")
+        .agg(*[how(name).alias(name) for name, how in (("started_at", F.min), ("ended_at", F.max), ("requests", F.sum), ("micro_batch", F.max))])
+        .select(*BURSTS_SCHEMA.fieldNames())
+    )
+
+
+def request_bursts(requests: DataFrame, micro_batch: int) -> DataFrame:
+    """Bursts within ``requests``.  They are joined within each hour first, which leaves at most a few per center and
+    hour, however popular it is."""
+    single = requests.select(
+        "center",
+        F.col("requested_at").alias("started_at"),
+        F.col("requested_at").alias("ended_at"),
+        F.lit(1).cast("long").alias("requests"),
+        F.lit(micro_batch).cast("long").alias("micro_batch"),
+    )
+    return joined_bursts(joined_bursts(single, F.date_trunc("hour", "started_at")))
+
+
+def run_request_bursts(stream: DataFrame, out_folder: str) -> DataFrame:
+    """Process everything available on the request ``stream`` and return ``center, started_at, ended_at, requests``.
+
+    A burst is a run of network requests for one center, each at most 30 minutes after the one before.  Every micro-batch
+    adds its own bursts.  Reading and merging batches joins those that touch, so a request that arrives days late can still
+    connect two.  Batches arrive in order, so one that is run again after a stop is recognised by its number."""
+    spark = stream.sparkSession
+    root = out_folder.rstrip("/")
+    table = BatchTable(spark, f"{root}/bursts", BURSTS_SCHEMA, merge=joined_bursts)
+    requests = (
+        distinct_request_stream(stream.where(F.col("kind").isin(*NETWORK_KINDS)))
+        .withColumn("center", F.concat("owner", F.lit("/"), "repo"))
+        .where("center IS NOT NULL")
+        .select("center", "requested_at")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        last = table.read().agg(F.max("micro_batch")).first()[0]
+        if (last is None or last < batch_id) and not batch.isEmpty():
+            table.append(request_bursts(batch, batch_id), "rows")
+
+    _run(requests, handle, f"{root}/checkpoint")
+    return joined_bursts(table.read()).drop("micro_batch")

@@ -143,6 +143,18 @@ def test_hourly_counts_resume(spark, data_dir, tmp_path):
     assert _sorted_rows(result) == once
 
 
+def test_late_requests_join_bursts(spark, data_dir, tmp_path):
+    source, staged = str(tmp_path / "log"), str(tmp_path / "staged")
+    _split_log(table_path(f"{data_dir}/odd", "network_requests"), source, 3)
+    os.makedirs(staged)
+    once = _sorted_rows(ST.run_request_bursts(ST.read_request_stream(spark, source), fresh_folder(spark, "bursts-once")))
+    out = fresh_folder(spark, "bursts-resumed")
+    for name in sorted(os.listdir(source)):
+        os.link(os.path.join(source, name), os.path.join(staged, name))
+        result = ST.run_request_bursts(ST.read_request_stream(spark, staged), out)
+    assert once and _sorted_rows(result) == once
+
+
 def test_layout_keeps_every_row(spark, data_dir):
     from repograph.sources.layout import write_layout
 
