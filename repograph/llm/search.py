@@ -1,8 +1,8 @@
 """Exact BM25 search over an inverted index, with block-max pruning.
 
-The documents are spread over shards, each with its own inverted index but scored with the
-statistics of the whole corpus, so that the shards' best matches merge exactly.  In
-a shard, a query's terms are read from the rarest on.  Once the terms left cannot lift a new
+The documents are read in shards, each with its own inverted index but scored with the
+statistics of the whole corpus, so that the shards' best matches merge exactly.  Documents are never copied or
+shuffled: queries go to them in blocks of bounded size.  In a shard, a query's terms are read from the rarest on.  Once the terms left cannot lift a new
 document over the worst of the best matches so far, only blocks of documents whose
 upper bound still reaches it are looked at, and the rest are skipped.
 """
@@ -22,7 +22,12 @@ from repograph.llm.tables import saved, text_chunks
 K1, B = 1.2, 0.75
 #: Documents in a block that shares one upper bound per term.
 BLOCK = 64
-SHARD_ROWS, QUERY_ROWS = 8_192, 4_096
+#: Documents of a shard, and their terms, from which on the next one starts.
+SHARD_ROWS, SHARD_TERMS = 8_192, 6_000_000
+#: Terms of the queries that are sent out together, about.
+QUERY_TERMS = 1_000_000
+#: Scores are whole multiples of one part of this, so their sums don't depend on the order of the terms.
+SCORE_PARTS = 2.0**30
 
 
 def _terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,6 +65,7 @@ class Shard:
         weight = idf["idf"][np.searchsorted(idf["term"], term[order])]
         count = count[order]
         self.score = weight * count * (K1 + 1) / (count + K1 * (1 - B + B * words[self.document] / max(mean_words, 1e-9)))
+        self.score = np.rint(self.score * SCORE_PARTS) / SCORE_PARTS
         cell = np.repeat(np.arange(len(self.term)), np.diff(self.bounds)) * (1 + len(ids) // BLOCK) + self.document // BLOCK
         new = np.flatnonzero(np.r_[True, np.diff(cell) > 0]) if len(cell) else np.zeros(0, np.int64)
         self.block_best = np.maximum.reduceat(self.score, new) if len(new) else self.score
@@ -110,11 +116,12 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Words are split at ASCII white space and A-Z lower-cased.  Returns query_id, rank (from 1),
     doc_id and score; equal scores go to the smaller doc_id.  A query that shares no
     word with any document has no row, as has one without text; rows without id are left out."""
+    spark = documents.sparkSession
     layout = "doc_id long, terms binary, times binary, words long"
     texts = lambda rows: rows.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = saved(texts(documents).mapInPandas(_terms, layout), "terms")
     asked = saved(texts(queries).mapInPandas(_terms, layout).filter("words > 0"), "queries")
-    size, mean_words, queries_count = *index.agg(F.count("*"), F.avg("words")).first(), asked.count()
+    size, mean_words = index.agg(F.count("*"), F.avg("words")).first()
 
     def unpacked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -123,38 +130,70 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
 
     counts = index.select("terms").mapInPandas(unpacked, "term long, found long").groupBy("term").agg(F.sum("found").alias("found"))
     wanted = asked.select("terms").mapInPandas(unpacked, "term long, found long").select("term").distinct()
-    shards, parts = max(1, -(-size // SHARD_ROWS)), max(1, -(-queries_count // QUERY_ROWS))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # Each query carries the corpus counts of its own terms.
     query_terms = asked.select("doc_id", "terms").mapInPandas(_one_per_term, "query_id long, term long")
     weighted = saved(
         query_terms.join(counts.join(wanted, "term", "left_semi"), "term")
         .groupBy("query_id").agg(F.collect_list(F.struct("term", "found")).alias("terms"))
-        # Two plain arrays reach numpy as they are; structs would become one dict per term.
-        .select("query_id", F.col("terms.term").alias("terms"), F.col("terms.found").alias("found")),
+        .select("query_id", F.size("terms").alias("n"), F.col("terms.term").alias("terms"), F.col("terms.found").alias("found"))
+        .mapInPandas(_packed, "query_id long, n long, terms binary, found binary"),
         "weighted",
     )
-    left = index.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), every(parts).alias("part"), "doc_id", "terms", "times")
-    right = weighted.select(every(shards).alias("shard"), F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(parts)).cast("int").alias("part"), "query_id", "terms", "found")
-
-    def match(shard: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        if shard.empty or part.empty:
-            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-        term, first = np.unique(np.concatenate(part["terms"].tolist()), return_index=True)
-        found = np.concatenate(part["found"].tolist())[first]
-        idf = {"term": term, "idf": np.log(1 + (size - found + 0.5) / (found + 0.5))}
-        shard = shard.sort_values("doc_id")
-        own = Shard(shard["doc_id"].to_numpy(), [np.frombuffer(x, np.int64) for x in shard["terms"]], [np.frombuffer(x, np.int32) for x in shard["times"]], idf, mean_words)
-        rows = [(query, *own.search(terms, k)) for query, terms in zip(part["query_id"], part["terms"])]
-        return pd.DataFrame({
-            "query_id": np.repeat([query for query, _, _ in rows], [len(ids) for _, ids, _ in rows]),
-            "doc_id": np.concatenate([ids for _, ids, _ in rows]),
-            "score": np.concatenate([scores for _, _, scores in rows]),
-        })
-
-    best = left.groupBy("shard", "part").cogroup(right.groupBy("shard", "part")).applyInPandas(match, "query_id long, doc_id long, score double")
+    blocks = -(-(weighted.agg(F.sum("n")).first()[0] or 0) // QUERY_TERMS)
+    own_block = F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(max(blocks, 1)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    result = spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+    for block in range(blocks):
+        rows = weighted.where(own_block == block).select("query_id", "terms", "found").collect()
+        queries_sent = spark.sparkContext.broadcast([tuple(row) for row in rows])
+        found = index.mapInPandas(_searcher(queries_sent, size, mean_words, k), "query_id long, doc_id long, score double")
+        best = found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        result = result.unionByName(saved(best, "best-matches"))
+        queries_sent.unpersist()
+    return result
+
+
+def _packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for name in ("terms", "found"):
+            frame[name] = [np.asarray(values, np.int64).tobytes() for values in frame[name]]
+        yield frame
+
+
+def _searcher(queries, size: int, mean_words: float, k: int):
+    """Search the documents of a task for all ``queries`` (a broadcast of id, terms and their corpus counts)."""
+
+    def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, rows, terms = [], 0, 0
+        for frame in frames:
+            # One batch may hold very long texts, so it is cut by its number of terms.
+            numbers = (np.cumsum(frame["terms"].map(len)) // (8 * SHARD_TERMS)).to_numpy()
+            for _, part in frame.groupby(numbers):
+                waiting.append(part)
+                rows, terms = rows + len(part), terms + int(part["terms"].map(len).sum()) // 8
+                if rows >= SHARD_ROWS or terms >= SHARD_TERMS:
+                    yield pd.concat(waiting)
+                    waiting, rows, terms = [], 0, 0
+        if waiting:
+            yield pd.concat(waiting)
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked = [(query, np.frombuffer(terms, np.int64), np.frombuffer(found, np.int64)) for query, terms, found in queries.value]
+        term, first = np.unique(np.concatenate([terms for _, terms, _ in asked]), return_index=True)
+        found = np.concatenate([found for _, _, found in asked])[first]
+        idf = {"term": term, "idf": np.log(1 + (size - found + 0.5) / (found + 0.5))}
+        for shard in shards(frames):
+            shard = shard.sort_values("doc_id")
+            unpack = lambda name, kind: [np.frombuffer(x, kind) for x in shard[name]]
+            own = Shard(shard["doc_id"].to_numpy(), unpack("terms", np.int64), unpack("times", np.int32), idf, mean_words)
+            rows = [(query, *own.search(terms, k)) for query, terms, _ in asked]
+            yield pd.DataFrame({
+                "query_id": np.repeat([query for query, _, _ in rows], [len(ids) for _, ids, _ in rows]),
+                "doc_id": np.concatenate([ids for _, ids, _ in rows]),
+                "score": np.concatenate([scores for _, _, scores in rows]),
+            })
+
+    return search
 
 
 def _one_per_term(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

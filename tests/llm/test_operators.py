@@ -16,6 +16,7 @@ from repograph.llm.mixing import mix_sources
 from repograph.llm.near_duplicates import near_duplicate_groups
 from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data, sanitise
+from repograph.llm import search
 from repograph.llm.search import top_documents
 from repograph.llm.secret_scan import candidates, scan_secrets
 from repograph.llm.tables import saved
@@ -109,6 +110,17 @@ def test_mixing(spark, documents, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_search_does_not_depend_on_shards(spark, data_dir, monkeypatch):
+    documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(200)
+    documents = documents.union(documents.selectExpr("doc_id + 100000", "text", *documents.columns[2:]))  # copies: equal scores
+    asked = documents.where("doc_id % 20 = 0")
+    whole = sorted(map(tuple, top_documents(documents, asked).collect()))
+    monkeypatch.setattr(search, "QUERY_TERMS", 900)
+    assert sorted(map(tuple, top_documents(documents.repartition(7), asked).collect())) == whole
+    ties = [(a, b) for a, b in zip(whole, whole[1:]) if a[0] == b[0] and a[3] == b[3]]
+    assert ties and all(a[2] < b[2] for a, b in ties)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_sources_come_near_their_targets(spark, data_dir, folder):
     documents = spark.read.parquet(f"{data_dir}/{folder}/documents.parquet")
