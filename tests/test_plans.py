@@ -70,7 +70,7 @@ def hot_source_edges():
 def test_pagerank_plan_grows_by_the_same_amount_each_round(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
     frame = spark.createDataFrame(hot_source_edges(), "src long, dst long, weight double")
-    pairs = pagerank.pair_shares(frame).repartition(8, "src", "block").persist()
+    pairs = pagerank.kept_pairs(frame)
     state, sizes = None, []
     for _ in range(5):
         state = pagerank._round(pairs, state, 0.15)
@@ -78,7 +78,8 @@ def test_pagerank_plan_grows_by_the_same_amount_each_round(spark, monkeypatch):
     steps = [b - a for a, b in zip(sizes[1:], sizes[2:])]
     assert len(set(steps)) == 1
     text = plan_text(state)
-    assert "InMemoryTableScan" in text and "ShuffledHashJoin" in text
+    # Ranks are merged with the kept pairs: no task builds a table of them in memory.
+    assert "InMemoryTableScan" in text and "SortMergeJoin" in text and "ShuffledHashJoin" not in text
     pairs.unpersist()
 
 
