@@ -8,7 +8,7 @@ support and confidence judge the other addresses through an inverted index.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repograph.llm.tables import saved
@@ -38,6 +38,34 @@ def _tokens() -> Column:
     return F.array_sort(F.array_distinct(F.concat(F.array(ending), labels, words)))
 
 
+def _with_items(judged: DataFrame, min_support: float) -> DataFrame:
+    """The items (array) of every distinct ``tokens`` array: its frequent tokens, where tokens
+    that nearly always occur together are one item.
+
+    Mining lists every combination of items that is frequent enough.  Twenty words that always
+    come together would make a million combinations that all say the same.  Tokens share an
+    item if the same addresses have the least hashes, under four hash functions, among all
+    addresses with that token; two tokens whose addresses overlap by a share s do so with a
+    chance of s^4."""
+    examples = judged.filter("given IS NOT NULL")
+    least = examples.count() * min_support
+    hashes = F.array(*[F.xxhash64(F.lit(k), "tokens") for k in range(4)])
+    frequent = (
+        examples.select(hashes.alias("hashes"), F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("times"), F.array(*[F.min(F.col("hashes")[k]) for k in range(4)]).alias("places"))
+        .filter(F.col("times") >= least)
+    )
+    # At most (mean tokens of an address / min_support) rows, whatever the number of addresses.
+    named = saved(frequent.select("token", F.min("token").over(Window.partitionBy("places")).alias("item")), "frequent_tokens")
+    return (
+        judged.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+        .join(named, "token")
+        .groupBy("tokens")
+        .agg(F.array_sort(F.collect_set("item")).alias("items"))
+    )
+
+
 def judge_urls(
     pages: DataFrame, rules: list[tuple[str, str]], min_support: float = 0.005, min_confidence: float = 0.8, otherwise: str = ALLOW
 ) -> DataFrame:
@@ -56,9 +84,10 @@ def judge_urls(
         .select("page_id", "host", "path", "rule", "given", _tokens().alias("tokens")),
         "judged",
     )
+    items = saved(_with_items(judged, min_support), "items")
     # A verdict is one more item of its address; rules that end in it are kept.
-    verdict_item = lambda verdict: F.concat(F.lit("verdict:"), verdict)
-    examples = judged.filter("given IS NOT NULL").select(F.array_append("tokens", verdict_item(F.col("given"))).alias("items"))
+    verdict_item = F.concat(F.lit("verdict:"), F.col("given"))
+    examples = judged.filter("given IS NOT NULL").join(items, "tokens", "left").select(F.array_append(F.coalesce("items", F.array().cast("array<string>")), verdict_item).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(examples).associationRules
     mined = saved(
         mined.filter(F.col("consequent")[0].startswith("verdict:")).select(
@@ -66,17 +95,19 @@ def judge_urls(
         ),
         "mined",
     )
-    index = mined.withColumn("name", F.array_join(F.array_sort("antecedent"), " ")).withColumn("token", F.explode("antecedent")).drop("antecedent")
-    open_ = judged.filter("rule IS NULL").select("tokens").distinct()
+    index = mined.withColumn("name", F.array_join(F.array_sort("antecedent"), " ")).withColumn("item", F.explode("antecedent")).drop("antecedent")
+    open_ = items.join(judged.filter("rule IS NULL").select("tokens"), "tokens", "left_semi").select("items").distinct()
     matches = (
-        open_.select("tokens", F.explode("tokens").alias("token"))
-        .join(index, "token")
-        .groupBy("tokens", "name", "learned")
+        open_.select("items", F.explode("items").alias("item"))
+        .join(index, "item")
+        .groupBy("items", "name", "learned")
         .agg(F.count("*").alias("found"), F.first("parts").alias("parts"), F.first("confidence").alias("confidence"), F.first("support").alias("support"))
         .filter("found = parts")
-        .groupBy(F.col("tokens").alias("of"))
+        .groupBy("items")
         .agg(F.max(F.struct("confidence", "parts", "support", "learned")).alias("best"))
     )
+    # Stored, so that Spark may split the join where many pages share an address.
+    matches = saved(items.join(matches, "items").select(F.col("tokens").alias("of"), "best"), "matches")
     return judged.join(matches, (F.col("tokens") == F.col("of")) & F.col("rule").isNull(), "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", "best.learned", F.lit(otherwise)).alias("verdict"), F.col("best.confidence").alias("confidence")
     )

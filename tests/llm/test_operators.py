@@ -2,8 +2,11 @@
 repeated rows, ties, and extra columns with clashing names."""
 
 import collections
+import itertools
 import math
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,6 +255,38 @@ def test_urls(spark):
     assert judge_urls(pages.filter("false"), URL_RULES).count() == 0
 
 
+def test_long_addresses_are_judged_in_seconds(spark):
+    # Made-up addresses: 40 words that always come together, and 40 of which each address lacks one.
+    words = ["word" + "".join(pair) for pair in itertools.product("abcdefgh", "klmnopqrst")]
+    always, mostly = words[:40], words[40:]
+    urls = [f"http://site{i}.net/{'fr' if i % 4 else 'it'}/" + "/".join(always) for i in range(200)]
+    urls += [f"http://site{i}.com/" + "/".join(word for k, word in enumerate(mostly) if k != i % 40) for i in range(200)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://new.org/" + "/".join(always), "http://new.org/" + "/".join(mostly)])), "page_id long, url string")
+    start = time.monotonic()
+    found = {row.page_id: row for row in judge_urls(pages, URL_RULES).collect()}
+    assert time.monotonic() - start < 60
+    assert (found[400].verdict, found[401].verdict) == ("block", "allow") and found[401].confidence == 1
+
+
+def test_mined_rules_equal_counting(spark):
+    # Made-up addresses without words that come together: the best rule is found by trying all combinations.
+    draw = random.Random(5)
+    words = ["red", "tall", "old", "wet", "shy"]
+    urls = [f"http://a{i % 7}.{ending}/{'fr' if ending == 'net' else 'x'}/" + "/".join(draw.sample(words, 2)) for i in range(150) for ending in ("net", "com")]
+    urls += ["http://b.org/" + "/".join(pair) for pair in itertools.combinations(words, 2)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {row.page_id: row for row in judge_urls(pages, URL_RULES, min_confidence=0.5).collect()}
+    seen = [(set(re.findall("[a-z]+", url.split("/", 3)[3])), found[i].verdict) for i, url in enumerate(urls[:300])]
+    for i in range(300, len(urls)):
+        own = urls[i].split("/")[3:]
+        best = 0
+        for part in [own[:1], own[1:], own]:
+            verdicts = [verdict for have, verdict in seen if have.issuperset(part)]
+            if len(verdicts) >= 0.005 * len(seen):
+                best = max(best, *(verdicts.count(verdict) / len(verdicts) for verdict in ("allow", "block") if verdicts.count(verdict) >= 0.005 * len(seen)))
+        assert found[i].confidence == pytest.approx(best)
+
+
 def test_pipeline_keeps_different_texts_without_or_with_one_id(spark):
     # Made-up texts: 0 to 4 have no id, 5 to 9 share one, and each comes twice.
     texts = [" ".join(f"the{i}word{j}" for j in range(30)) for i in range(10)]
