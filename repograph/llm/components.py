@@ -23,6 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = stars.select(F.col("a").alias("v"), F.col("b").alias("n"))
         around = ends.unionByName(stars.select(F.col("b").alias("v"), F.col("a").alias("n"))) if larger else ends
         least = around.groupBy("v").agg(F.min("n").alias("m")).select(F.col("v").alias("u"), F.least("u", "m").alias("m"))
+        # Stored, so that Spark may split the join at a vertex with very many links.
+        least = saved(least, "least")
         joined = around.join(least, F.col("v") == F.col("u"))
         if larger:
             moved = joined.filter(F.col("n") > F.col("v")).select(F.col("n").alias("a"), F.col("m").alias("b"))
