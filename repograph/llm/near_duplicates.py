@@ -5,9 +5,12 @@
 2. Signatures that differ in at most 15 values are found by a multi-index join:
    of eight chunks of three values, at least one then has at most one error, so
    two documents share one of the chunk's three pairs of values.
-3. Such candidates form clusters, and each cluster compares the full shingle
-   sets of its members in blocks.  Only links that reach the wanted similarity
-   survive, and they give the groups.
+3. Each document first meets the smallest one that it shares many value pairs
+   with, which connects most near copies at a cost in proportion to their number.
+4. Of the documents that share a value pair, only those not yet connected are
+   candidates.  Candidates form clusters, and each cluster compares the full
+   shingle sets of its unconnected members in blocks.  Only links that reach the
+   wanted similarity survive, and they give the groups.
 
 A pair at the least similarity of 0.75 exceeds the signature distance with a
 probability of about 2 in 100,000; more similar pairs far more rarely.
@@ -30,6 +33,8 @@ CHUNKS, CHUNK_VALUES = 8, 3
 SIGNATURE = CHUNKS * CHUNK_VALUES
 #: The largest distance that leaves one chunk with at most one error.
 DISTANCE = 2 * CHUNKS - 1
+#: Of 24 value pairs, documents with a similarity of 0.75 share 13 on average, and at least this many nearly always.
+MANY_KEYS = 6
 #: Documents and shingles that one block of a hot group holds.
 BLOCK_ROWS, BLOCK_SHINGLES = 512, 400_000
 
@@ -118,22 +123,41 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": sizes, "set_id": ids, "signature": list(signatures)})
 
 
-def _blocks(group_rows: Column | str, group_weight: Column | str | None = None) -> Column:
-    """Into how many blocks a group is cut."""
-    blocks = F.ceil(F.col(group_rows) / BLOCK_ROWS)
-    return F.greatest(blocks, F.ceil(F.col(group_weight) / BLOCK_SHINGLES)) if group_weight else blocks
+def _blocks(rows: Column, weight: Column) -> Column:
+    """Into how many blocks so many documents with so many shingles are cut."""
+    return F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(weight / BLOCK_SHINGLES))
 
 
-def _in_block_pairs(rows: DataFrame) -> DataFrame:
-    """Give each row of a group with n ``blocks`` to the n pairs of blocks that hold its own,
-    so that every two rows of the group meet in one pair."""
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+def _in_block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows (``key``, doc_id, connected, weight) of each key into pairs of blocks, so
+    that every two rows that are not ``connected`` to the same document meet in one pair.
+
+    The key's largest connected set needs no comparison within itself: its blocks meet those of
+    the other rows only.  A key whose rows are all connected is left out."""
+    sets = rows.groupBy(key, "connected").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
+    sizes = sets.groupBy(key).agg(
+        F.max(F.struct("rows", "weight", "connected")).alias("most"), F.sum("rows").alias("rows"), F.sum("weight").alias("weight")
+    )
+    single = _blocks(F.col("rows"), F.col("weight")) <= 1
+    others = _blocks(F.col("rows") - F.col("most.rows"), F.col("weight") - F.col("most.weight"))
+    dealt = saved(
+        sizes.filter("rows > most.rows").select(
+            key,
+            F.when(~single, F.col("most.connected")).alias("largest"),
+            F.when(single, 0).otherwise(_blocks(F.col("most.rows"), F.col("most.weight"))).alias("largest_blocks"),
+            F.when(single, 1).otherwise(others).alias("other_blocks"),
+        ),
+        "blocks",
+    )
+    # The blocks of the other rows come first.
+    place, largest = F.xxhash64("doc_id"), F.coalesce(F.col("connected") == F.col("largest"), F.lit(False))
+    own = F.when(largest, F.col("other_blocks") + F.pmod(place, F.greatest("largest_blocks", F.lit(1)))).otherwise(F.pmod(place, "other_blocks"))
+    meets = F.col("other_blocks") + F.when(largest, 0).otherwise(F.col("largest_blocks"))
     return (
-        rows.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("own", "other"))
-        .withColumn("high", F.greatest("own", "other"))
-        .drop("own", "other", "blocks")
+        rows.join(dealt, key)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+        .select(key, "doc_id", "connected", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 
@@ -152,11 +176,11 @@ def _least_linked(rows: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _similar_signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within each group of documents that share a value pair, join those whose
-    signatures are near: one row per document that is not its cluster's first."""
+    """Within each group of documents that share a value pair, join those that are not yet
+    connected and whose signatures are near: one row per document that is not its cluster's first."""
     keys = ["key", "low", "high"]
     for frame in whole_groups(frames, keys):
-        signature = np.stack(frame["signature"].to_numpy())
+        signature, connected = np.stack(frame["signature"].to_numpy()), frame["connected"].to_numpy()
         change = np.flatnonzero((frame[keys].to_numpy()[1:] != frame[keys].to_numpy()[:-1]).any(axis=1)) + 1
         bounds = np.r_[0, change, len(frame)]
         last = np.repeat(bounds[1:], np.diff(bounds))
@@ -166,7 +190,9 @@ def _similar_signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             at = at[at + step < last[at]]
             if not len(at):
                 break
-            found.append((at[near := (signature[at] == signature[at + step]).sum(axis=1) >= SIGNATURE - DISTANCE], at[near] + step))
+            open_ = at[connected[at] != connected[at + step]]
+            open_ = open_[(signature[open_] == signature[open_ + step]).sum(axis=1) >= SIGNATURE - DISTANCE]
+            found.append((open_, open_ + step))
         if found:
             label = _least_linked(len(frame), *(np.concatenate(x) for x in zip(*found)))
             more = np.flatnonzero(label != np.arange(len(frame)))
@@ -203,6 +229,29 @@ def _similar_sets(similarity: float):
     return compare
 
 
+def _with_first(keyed: DataFrame) -> DataFrame:
+    """Blocks (component_id, doc_id, low, high) in which each document of ``keyed`` (doc_id,
+    weight, key) meets the smallest document of the keys that it shares with it, if there are
+    many; of several such documents, the one with most shared keys."""
+    first = saved(keyed.groupBy("key").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first")).filter("rows > 1").drop("rows"), "first")
+    nearest = (
+        keyed.join(first, "key")
+        .filter("doc_id <> first")
+        .groupBy("doc_id", "weight", "first")
+        .agg(F.count("*").alias("keys"))
+        .groupBy("doc_id", "weight")
+        .agg(F.max(F.struct("keys", "first")).alias("best"))
+        .filter(F.col("best.keys") >= MANY_KEYS)
+        .select("doc_id", "weight", F.col("best.first").alias("component_id"))
+    )
+    nearest = saved(nearest, "nearest")
+    sizes = nearest.groupBy("component_id").agg(_blocks(F.count("*"), F.sum("weight")).alias("blocks"))
+    sizes = saved(sizes, "blocks")
+    others = nearest.join(sizes, "component_id").select("component_id", "doc_id", F.pmod(F.xxhash64("doc_id"), "blocks").alias("low"))
+    itself = sizes.select("component_id", F.col("component_id").alias("doc_id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("low"))
+    return others.unionByName(itself).withColumn("high", F.col("low"))
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Group the documents (doc_id, text) whose shingle sets have a Jaccard similarity of
     at least ``similarity`` (0.75 or more), directly or through others.
@@ -220,31 +269,30 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> Dat
     full = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = full.groupBy("n_shingles", "set_id").agg(F.min("doc_id").alias("first_id"))
     # Any document of an equal set has the same signature.
-    chosen = full.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "signature")
+    chosen = full.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    chosen = saved(chosen.select("doc_id", F.col("n_shingles").alias("weight"), "signature"), "chosen")
+
+    def links(placed: DataFrame) -> DataFrame:
+        """Links between documents that are similar enough and share a block pair."""
+        compared = placed.select("component_id", "doc_id", "low", "high").join(texts, "doc_id").repartition("component_id", "low", "high")
+        return saved(compared.sortWithinPartitions("component_id", "low", "high").mapInPandas(_similar_sets(similarity), "a long, b long"), "links")
 
     pairs = [(chunk * CHUNK_VALUES + i, chunk * CHUNK_VALUES + j) for chunk in range(CHUNKS) for i, j in ((0, 1), (0, 2), (1, 2))]
     keys = F.array(*[F.xxhash64(F.lit(k), F.col("signature")[i], F.col("signature")[j]) for k, (i, j) in enumerate(pairs)])
-    keyed = chosen.select("doc_id", F.explode(keys).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1")
-    members = _in_block_pairs(keyed.join(shared, "key").withColumn("blocks", _blocks("rows")).drop("rows"))
+    early = connected_components(links(_with_first(chosen.select("doc_id", "weight", F.explode(keys).alias("key")))))
+
+    chosen = chosen.join(early, F.col("id") == F.col("doc_id"), "left").withColumn("connected", F.coalesce("component_id", "doc_id"))
+    chosen = saved(chosen.drop("id", "component_id"), "chosen")
+    members = _in_block_pairs(chosen.select("doc_id", "connected", F.lit(0).alias("weight"), F.explode(keys).alias("key")), "key")
     candidates = (
         members.join(chosen.select("doc_id", "signature"), "doc_id")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
         .mapInPandas(_similar_signatures, "a long, b long")
     )
-    clusters = connected_components(candidates)
-
-    sized = clusters.join(chosen, F.col("id") == F.col("doc_id")).select("doc_id", "component_id", "n_shingles")
-    blocks = sized.groupBy("component_id").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("weight"))
-    placed = _in_block_pairs(sized.join(blocks.withColumn("blocks", _blocks("rows", "weight")), "component_id").select("doc_id", "component_id", "blocks"))
-    links = (
-        placed.join(texts, "doc_id")
-        .repartition("component_id", "low", "high")
-        .sortWithinPartitions("component_id", "low", "high")
-        .mapInPandas(_similar_sets(similarity), "a long, b long")
-    )
-    groups = connected_components(links)
+    clusters = connected_components(candidates).join(chosen, F.col("id") == F.col("doc_id"))
+    late = links(_in_block_pairs(clusters.select("component_id", "doc_id", "connected", "weight"), "component_id"))
+    groups = connected_components(late.unionByName(early.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
 
     reached = first.join(groups, F.col("first_id") == F.col("id"), "left").select(
         "n_shingles", "set_id", F.coalesce("component_id", "first_id").alias("component_id")

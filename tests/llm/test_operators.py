@@ -19,7 +19,7 @@ from repograph.llm.mixing import mix_sources
 from repograph.llm.near_duplicates import near_duplicate_groups
 from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data, sanitise
-from repograph.llm import search
+from repograph.llm import near_duplicates, search
 from repograph.llm.search import top_documents
 from repograph.llm.secret_scan import candidates, scan_secrets
 from repograph.llm.tables import saved
@@ -69,6 +69,49 @@ def test_near_duplicates(documents, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def every_group(texts):
+    """The smallest id that each text (id: text) reaches, by comparing the shingle sets of all pairs."""
+    sets = {}
+    for i, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda run: run[0].lower(), text or ""))
+        sets[i] = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
+    group = {i: i for i in texts}
+    for a, b in itertools.combinations(sorted(texts), 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+            least, other = sorted((group[a], group[b]))
+            group = {i: least if of == other else of for i, of in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in texts}
+
+
+@pytest.mark.parametrize("block_rows", [512, 3])
+def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block_rows):
+    # Made-up families: chains of texts that drift apart, and texts that share half of their words.
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    draw, texts = random.Random(3), {}
+    for family in range(12):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(120)]
+        for member in range(12):
+            if family % 3:
+                words = words[:]
+                for _ in range(draw.choice([0, 1, 2, 4])):
+                    words[draw.randrange(120)] = f"w{draw.randrange(10**6)}"
+                own = words
+            else:
+                own = words[:70] + [f"w{draw.randrange(10**6)}" for _ in range(50)]
+            texts[draw.randrange(10**9)] = " ".join(own)
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == every_group(texts)
+    assert len({row.component_id for row in found}) < len(texts) - 20
+
+
+def test_near_duplicates_of_a_table_equal_comparing_all_pairs(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    texts = {row.doc_id: row.text for row in documents.collect()}
+    found = near_duplicate_groups(documents).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == every_group(texts)
+
+
 def test_packing(documents, empty):
     model = tokenizer_file("word_bpe_49k.json")
     rows = pack_documents(documents, model, 256).collect()
