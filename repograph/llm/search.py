@@ -24,6 +24,8 @@ K1, B = 1.2, 0.75
 BLOCK = 64
 #: Documents of a shard, and their terms, from which on the next one starts.
 SHARD_ROWS, SHARD_TERMS = 8_192, 6_000_000
+#: Postings that a query reads between two looks at the worst of its best matches, about.
+GROUP_POSTINGS = 65_536
 #: Terms of the queries that are sent out together, about.
 QUERY_TERMS = 1_000_000
 #: Scores are whole multiples of one part of this, so their sums don't depend on the order of the terms.
@@ -48,6 +50,13 @@ def _terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"], "terms": terms, "times": times, "words": lengths})
 
 
+def _places(bounds: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """The places of all entries of some lists, of which list i lies at bounds[i] to bounds[i + 1]."""
+    sizes = bounds[lists + 1] - bounds[lists]
+    ends = np.cumsum(sizes)
+    return np.arange(sizes.sum()) + np.repeat(bounds[lists] - ends + sizes, sizes)
+
+
 class Shard:
     """Postings of one shard: for each term its documents and their scores, and the best
     score in each block of documents."""
@@ -76,32 +85,32 @@ class Shard:
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best documents for the query's distinct terms, ties to the smallest id."""
         at = np.searchsorted(self.term, query)
-        at = at[at < len(self.term)]
-        at = at[np.isin(self.term[at], query)]
-        at = np.unique(at)
+        at = at[np.r_[self.term, 0][at] == query] if len(self.term) else at[:0]
+        at = np.unique(at[at < len(self.term)])
         at = at[np.argsort(-self.best[at], kind="stable")]
         rest = np.r_[np.cumsum(self.best[at][::-1])[::-1], 0.0]
+        # Terms are read in groups of about as many postings, so many rare ones at once.
+        group = np.cumsum(self.bounds[at + 1] - self.bounds[at]) // GROUP_POSTINGS
+        groups = np.split(at, np.flatnonzero(np.diff(group)) + 1)
         total, floor, n = np.zeros(len(self.ids)), 0.0, 0
-        for n, term in enumerate(at):
-            if n % 16 == 0 and n and len(total) > k:
+        for read, terms in enumerate(groups):
+            if n and len(total) > k:
                 floor = np.partition(total, -k)[-k]
                 if rest[n] < floor:
                     break
-            own = slice(self.bounds[term], self.bounds[term + 1])
-            total[self.document[own]] += self.score[own]
-        else:
-            n = len(at)
+            own = _places(self.bounds, terms)
+            total += np.bincount(self.document[own], self.score[own], len(total))
+            n += len(terms)
         if n < len(at):
             # No new document can enter; look only at blocks whose bound reaches the floor.
             blocks = np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
-            for term in at[n:]:
-                own = slice(self.block_bounds[term], self.block_bounds[term + 1])
-                blocks[self.block[own]] += self.block_best[own]
+            own = _places(self.block_bounds, at[n:])
+            blocks += np.bincount(self.block[own], self.block_best[own], len(blocks))
             live = np.repeat(blocks >= floor - 1e-9, BLOCK)[: len(total)] & (total + rest[n] >= floor - 1e-9)
-            for term in at[n:]:
-                own = slice(self.bounds[term], self.bounds[term + 1])
-                near = live[self.document[own]]
-                total[self.document[own][near]] += self.score[own][near]
+            for terms in groups[read:]:
+                own = _places(self.bounds, terms)
+                own = own[live[self.document[own]]]
+                total += np.bincount(self.document[own], self.score[own], len(total))
             total[~live] = 0
         found = np.flatnonzero(total > 0)
         if len(found) > k:
