@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repograph.functions.columns import legacy_name_guard
+from repograph.session import stored
 from repograph.sources.graph import Graph
 
 NODE_TYPE = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.DoubleType())])
@@ -45,15 +46,16 @@ INDUCED = "induced"
 
 
 def group_ranked(ranked: DataFrame, fields: list[str], value_field: str) -> DataFrame:
-    """One row per centre: ``center, rows, members``.
+    """One row per centre: ``center, rows, members, number``.
 
     ``rows`` holds the ranked rows as structs of ``fields`` (led by ``rk``)
     sorted by rank, at most k per centre.  ``members`` holds the distinct names
     in order of first rank, each with ``first_rk``, ``last_rk`` and the
-    ``value`` (from ``value_field``) and ``w`` of its first row.
+    ``value`` (from ``value_field``) and ``w`` of its first row.  ``number`` tells the
+    centres apart; it holds once the groups are stored.
     """
     grouped = ranked.groupBy("center").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rows"))
-    return grouped.withColumn("members", _members(value_field))
+    return grouped.withColumn("members", _members(value_field)).withColumn("number", F.monotonically_increasing_id())
 
 
 def ranked_rows(groups: DataFrame) -> DataFrame:
@@ -169,11 +171,13 @@ def developer_network_counts(groups: DataFrame) -> DataFrame:
 
 
 def ranked_pairs(groups: DataFrame, legacy_guard: bool = False) -> DataFrame:
-    """(centre, source name, source rank, target name) for every ranked row and every
-    ranked name whose last rank is greater.
+    """A row for every ranked row and every ranked name whose last rank is greater:
+    ``number, source_rk, target_rk, pair``.
 
     At most k(k-1)/2 pairs per centre, where k is the top-k limit, so the count
-    is bounded by the number of centres, not by vertex degrees.  With
+    is bounded by the number of centres, not by vertex degrees.  They are by far the most
+    rows of a network, so they hold numbers only: the centre's ``number``, the ranks under which
+    its ``rows`` have both names, and a hash of the names.  With
     ``legacy_guard`` a row emits pairs only while ``rk <= length(name) + 1``.
     """
     sources = F.col("rows")
@@ -184,29 +188,36 @@ def ranked_pairs(groups: DataFrame, legacy_guard: bool = False) -> DataFrame:
             sources,
             lambda a: F.transform(
                 F.filter("members", lambda m: m["last_rk"] > a["rk"]),
-                lambda m: F.struct(a["name"].alias("source"), a["rk"].alias("source_rk"), m["name"].alias("target")),
+                lambda m: F.struct(
+                    a["rk"].alias("source_rk"), m["first_rk"].alias("target_rk"), F.xxhash64(a["name"], m["name"]).alias("pair")
+                ),
             ),
         )
     )
-    return groups.select("center", F.inline(pairs))
+    return groups.select("number", F.inline(pairs))
 
 
-def induced_edges(pairs: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def induced_edges(groups: DataFrame, pairs: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Stored edges behind each ranked pair: ``center, source, target, weight, source_rk``.
 
     ``vertices`` maps ``name`` to ``id`` (every vertex bearing a name takes
-    part).  The pairs, at most k(k-1)/2 per centre, are resolved to vertex ids
-    first and the edge table is then joined once on ``(src, dst)``: the edges
-    are shuffled a single time (or not at all when the pairs are small enough
-    for Spark to broadcast), and a hub's out-degree is never expanded once per
-    network it appears in.  Every parallel or repeated edge row gives its own
+    part).  The edges get the names of their ends first and are then joined once with the
+    pairs, by the hash of both names: the pairs are shuffled a single time, and a hub's out-degree
+    is never expanded once per network it appears in.  Few pairs have an edge, and only these
+    are compared by name with the rows of their centre.  Every parallel or repeated edge row gives its own
     output row.
     """
     sources = vertices.select(F.col("name").alias("source"), F.col("id").alias("src"))
     targets = vertices.select(F.col("name").alias("target"), F.col("id").alias("dst"))
-    keyed = pairs.join(sources, "source").join(targets, "target")
-    return keyed.join(edges.select("src", "dst", "weight"), ["src", "dst"]).select(
-        "center", "source", "target", "weight", "source_rk"
+    named = edges.select("src", "dst", "weight").join(sources, "src").join(targets, "dst")
+    found = named.select("source", "target", "weight", F.xxhash64("source", "target").alias("pair")).join(pairs, "pair")
+    # Written, so that Spark knows how few they are and need not shuffle the groups.
+    found = found.drop("pair").transform(stored)
+    name_at = lambda rank: F.element_at("names", F.col(rank))
+    return (
+        found.join(groups.select("number", "center", F.col("rows.name").alias("names")), "number")
+        .where((name_at("source_rk") == F.col("source")) & (name_at("target_rk") == F.col("target")))
+        .select("center", "source", "target", "weight", "source_rk")
     )
 
 

@@ -23,7 +23,7 @@ from repograph.functions.columns import NO_DATA_ERROR
 from repograph.functions.columns import legacy_name_guard as legacy_name_guard_column
 from repograph.operators import networks as N
 from repograph.operators.neighbors import actor_in_neighbors, repo_in_neighbors, top_k_neighbors
-from repograph.session import fresh_folder, shared_folder
+from repograph.session import fresh_folder, stored
 from repograph.sources.graph import Graph
 
 DEFAULT_K = 30
@@ -34,17 +34,15 @@ DEVELOPER_ROW_FIELDS = ["rk", "name", "neighbor_id", "center_id", "w"]
 
 
 def _ranked_groups(rows: DataFrame, k: int, fields: list[str], value_field: str) -> DataFrame:
-    """Each centre's top-``k`` rows as one sorted array, written once to the shared
-    checkpoint folder.
+    """Each centre's top-``k`` rows as one sorted array, written once to the shared folder.
 
     Every piece of a network (centre, nodes, star edges, ranked pairs) is
     computed from these arrays, which would otherwise repeat the edge scan,
     the joins and the window for each piece.  They are small, at most k rows
-    per seed, and a reliable checkpoint also bounds what a lost executor has
+    per seed, and stored rows also bound what a lost executor has
     to recompute.
     """
-    shared_folder(rows.sparkSession)
-    return N.group_ranked(top_k_neighbors(rows, k), fields, value_field).checkpoint()
+    return N.group_ranked(top_k_neighbors(rows, k), fields, value_field).transform(stored)
 
 
 def _seed_frame(seeds: DataFrame | None) -> DataFrame | None:
@@ -94,7 +92,7 @@ def repo_network_parts(
 ) -> RepoNetworkParts:
     groups = _ranked_groups(repo_in_neighbors(graph, _seed_frame(seeds)), k, REPO_ROW_FIELDS, "inf")
     pairs = N.ranked_pairs(groups, legacy_name_guard)
-    induced = N.induced_edges(pairs, N.repo_vertices(graph), graph.relationships)
+    induced = N.induced_edges(groups, pairs, N.repo_vertices(graph), graph.relationships)
     return RepoNetworkParts(groups, induced)
 
 
@@ -132,7 +130,7 @@ def developer_network_parts(
 ) -> DeveloperNetworkParts:
     groups = _ranked_groups(actor_in_neighbors(graph, _seed_frame(seeds)), k, DEVELOPER_ROW_FIELDS, "w")
     pairs = N.ranked_pairs(groups)
-    induced = N.induced_edges(pairs, N.actor_vertices(graph), graph.relationships)
+    induced = N.induced_edges(groups, pairs, N.actor_vertices(graph), graph.relationships)
     return DeveloperNetworkParts(groups, induced)
 
 
@@ -237,7 +235,7 @@ def repo_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K, legacy_na
     seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
     groups = _ranked_groups(repo_in_neighbors(_edges_into(graph, center), seeds), k, REPO_ROW_FIELDS, "inf")
     vertices = N.repo_vertices(graph)
-    induced = N.induced_edges(N.ranked_pairs(groups, legacy_name_guard), vertices, _edges_among_ranked(graph, groups, vertices))
+    induced = N.induced_edges(groups, N.ranked_pairs(groups, legacy_name_guard), vertices, _edges_among_ranked(graph, groups, vertices))
     return network_lookup(RepoNetworkParts(groups, induced).nested(), center)
 
 
@@ -248,7 +246,7 @@ def developer_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K) -> D
     seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
     groups = _ranked_groups(actor_in_neighbors(_edges_into(graph, center), seeds), k, DEVELOPER_ROW_FIELDS, "w")
     vertices = N.actor_vertices(graph)
-    induced = N.induced_edges(N.ranked_pairs(groups), vertices, _edges_among_ranked(graph, groups, vertices))
+    induced = N.induced_edges(groups, N.ranked_pairs(groups), vertices, _edges_among_ranked(graph, groups, vertices))
     return network_lookup(DeveloperNetworkParts(groups, induced).nested(), center)
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from repograph.operators import neighbors as NB
+from repograph.operators import networks as N
 from repograph.operators import pagerank
 from repograph.operators.pagerank import weighted_pagerank
 from repograph.plans import graph_jobs, network_jobs, serving_jobs
-from repograph.plans.networks import edges_touching
-from repograph.sources.graph import read_graph
+from repograph.plans.networks import edges_touching, repo_network_parts
+from repograph.sources.graph import Graph, read_graph
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 CARTESIAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -152,3 +153,17 @@ def test_edges_touching_no_ids_are_none(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (None, 3, 1.0)], "src bigint, dst bigint, weight double")
     assert edges_touching(edges, spark.createDataFrame([], "id bigint"), "src", "dst").count() == 0
     assert edges_touching(edges, spark.createDataFrame([(1,), (2,), (3,)], "id bigint"), "src", "dst").count() == 1
+
+
+def test_ranked_pairs_hold_numbers_only_and_names_decide(spark):
+    # Made-up graph: b and c both point at a, and b points at c.
+    repos = spark.createDataFrame([(1, "o/a", 1.0), (2, "o/b", 2.0), (3, "o/c", 3.0)], "id long, repo_name string, influence double")
+    edges = spark.createDataFrame([(2, 1, 9.0), (3, 1, 8.0), (2, 3, 7.0), (2, 3, 6.0)], "src long, dst long, weight double")
+    graph = Graph(repos, spark.createDataFrame([], "id long, actor_login string"), edges)
+    parts = repo_network_parts(graph)
+    pairs = N.ranked_pairs(parts.groups)
+    assert {kind for _, kind in pairs.dtypes} <= {"int", "bigint"}
+    found = lambda of: sorted(tuple(row) for row in N.induced_edges(parts.groups, of, N.repo_vertices(graph), edges).collect())
+    assert found(pairs) == [("o/a", "o/b", "o/c", 6.0, 1), ("o/a", "o/b", "o/c", 7.0, 1)]
+    # Other names whose hash is the same by chance.
+    assert found(pairs.withColumn("target_rk", F.col("source_rk"))) == []
