@@ -137,28 +137,17 @@ def top_k_cut_ties(rows: DataFrame, k: int, kind: str) -> DataFrame:
 
     A centre qualifies when its rows at ranks ``k`` and ``k + 1`` both exist and
     weigh the same.  ``tied_rows`` counts all its rows of that weight and
-    ``inside`` those ranked ``<= k``.  Rows are pre-aggregated to one count per
-    (centre, weight) before the tie counts are joined, so a hot centre never
-    ships its raw rows.  The ranked rows, at most ``k + 1`` per centre, are
-    checkpointed once because two branches read them.
+    ``inside`` those ranked ``<= k``.  The number of rows of each weight decides all this,
+    so the rows are read once, counted before any shuffle by centre, and never ordered by name.
+    Only the ``k`` heaviest weights of a centre can hold its cut.
     """
-    shared_folder(rows.sparkSession)
-    ranked = top_k_neighbors(rows, k + 1).checkpoint()
-    cut = (
-        ranked.groupBy("center")
-        .agg(
-            F.max(F.when(F.col("rk") == k, F.col("w"))).alias("w_at_k"),
-            F.max(F.when(F.col("rk") == k + 1, F.col("w"))).alias("w_after"),
-            F.max(F.when(F.col("rk") == k + 1, F.lit(1))).alias("has_after"),
-        )
-        .where((F.col("has_after") == 1) & (F.col("w_at_k") == F.col("w_after")))
-        .select("center", F.col("w_at_k").alias("w"))
-    )
-    inside = ranked.where(F.col("rk") <= k).join(cut, ["center", "w"]).groupBy("center").agg(
-        F.count(F.lit(1)).alias("inside")
-    )
-    weight_counts = rows.groupBy("center", "w").agg(F.count(F.lit(1)).alias("tied_rows"))
-    tied = weight_counts.join(cut, ["center", "w"])
-    return tied.join(inside, "center").select(
-        F.lit(kind).alias("kind"), "center", "w", "tied_rows", "inside"
+    weights = rows.groupBy("center", "w").agg(F.count(F.lit(1)).alias("tied_rows"))
+    heaviest = Window.partitionBy("center").orderBy(F.col("w").desc_nulls_last())
+    first = weights.withColumn("_place", F.row_number().over(heaviest)).where(F.col("_place") <= F.lit(k))
+    up_to = F.sum("tied_rows").over(heaviest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.col("_up_to") - F.col("tied_rows")
+    return (
+        first.withColumn("_up_to", up_to)
+        .where(F.col("w").isNotNull() & F.col("center").isNotNull() & (before < k) & (F.col("_up_to") > k))
+        .select(F.lit(kind).alias("kind"), "center", "w", "tied_rows", (F.lit(k).cast("bigint") - before).alias("inside"))
     )
