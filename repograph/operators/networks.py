@@ -152,6 +152,29 @@ def developer_network_nodes(groups: DataFrame) -> DataFrame:
     return groups.select("center", F.inline(_numbered(_developer_nodes_array(), 1)))
 
 
+def changed_nodes(ranked: DataFrame, k: int, fields: list[str], value_field: str, with_center: bool) -> DataFrame:
+    """Nodes that only one of two networks of a centre has: ``center, name, change, value``.
+
+    ``ranked`` holds the top-``k`` rows of each centre twice, ranked by themselves: those of the network before, and those of the edges
+    ``added`` to it.  Both together, at most 2k rows, hold the top-k rows afterwards."""
+    # As neighbours are ranked: heaviest first, NaN before all numbers and null last.
+    falling = F.struct(F.col("w").isNull().alias("none"), (~F.isnan("w")).alias("number"), (-F.col("w")).alias("w"))
+    order = F.struct(falling.alias("falling"), "name", "neighbor_id", "center_id")
+    row = F.struct(order.alias("order"), "added", F.struct(*fields).alias("row"))
+    groups = ranked.groupBy("center").agg(F.array_sort(F.collect_list(row)).alias("all"))
+    nodes = _repo_nodes_array() if with_center else _developer_nodes_array()
+    for state, chosen in (("left", F.filter("all", lambda r: ~r["added"])), ("entered", F.slice("all", 1, k))):
+        numbered = F.transform(chosen, lambda r, i: r["row"].withField("rk", i + F.lit(1)))
+        groups = groups.withColumn("rows", numbered).withColumn("members", _members(value_field))
+        none = F.array().cast(NODES_TYPE)
+        groups = groups.withColumn(state, F.when(F.size("rows") > 0, nodes.cast(NODES_TYPE)).otherwise(none))
+    only = lambda state, other: F.transform(
+        F.filter(state, lambda n: ~F.exists(other, lambda o: o["name"].eqNullSafe(n["name"]))),
+        lambda n: F.struct(n["name"].alias("name"), F.lit(state).alias("change"), n["value"].alias("value")),
+    )
+    return groups.select("center", F.inline(F.concat(only("left", "entered"), only("entered", "left"))))
+
+
 def repo_network_counts(groups: DataFrame) -> DataFrame:
     """``center, nodes, star_edges`` of each repo network, read off the per-centre arrays."""
     return groups.select(

@@ -15,6 +15,7 @@ never depends on which other seeds run with it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,14 @@ class RepoNetworkParts:
     """Pieces of the repo networks of a set of seeds, flat and keyed by ``center``."""
 
     groups: DataFrame  # center, rows: the ranked rows of each centre
-    induced: DataFrame  # center, source, target, weight, source_rk
+    vertices: DataFrame  # id, name: what the ranked names stand for
+    edges: DataFrame  # src, dst, weight: holds every edge among the ranked names
+    legacy_name_guard: bool = False
+
+    @cached_property
+    def induced(self) -> DataFrame:
+        """``center, source, target, weight, source_rk``, searched for only when asked for."""
+        return N.induced_edges(self.groups, N.ranked_pairs(self.groups, self.legacy_name_guard), self.vertices, self.edges)
 
     @property
     def top(self) -> DataFrame:
@@ -91,9 +99,7 @@ def repo_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K, legacy_name_guard: bool = False
 ) -> RepoNetworkParts:
     groups = _ranked_groups(repo_in_neighbors(graph, _seed_frame(seeds)), k, REPO_ROW_FIELDS, "inf")
-    pairs = N.ranked_pairs(groups, legacy_name_guard)
-    induced = N.induced_edges(groups, pairs, N.repo_vertices(graph), graph.relationships)
-    return RepoNetworkParts(groups, induced)
+    return RepoNetworkParts(groups, N.repo_vertices(graph), graph.relationships, legacy_name_guard)
 
 
 @dataclass(frozen=True)
@@ -101,7 +107,13 @@ class DeveloperNetworkParts:
     """Pieces of the developer networks of a set of seeds, flat and keyed by ``center``."""
 
     groups: DataFrame  # center, rows: the ranked rows of each centre
-    induced: DataFrame  # center, source, target, weight, source_rk
+    vertices: DataFrame  # id, name: what the ranked names stand for
+    edges: DataFrame  # src, dst, weight: holds every edge among the ranked names
+
+    @cached_property
+    def induced(self) -> DataFrame:
+        """``center, source, target, weight, source_rk``, searched for only when asked for."""
+        return N.induced_edges(self.groups, N.ranked_pairs(self.groups), self.vertices, self.edges)
 
     @property
     def top(self) -> DataFrame:
@@ -129,9 +141,7 @@ def developer_network_parts(
     graph: Graph, seeds: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DeveloperNetworkParts:
     groups = _ranked_groups(actor_in_neighbors(graph, _seed_frame(seeds)), k, DEVELOPER_ROW_FIELDS, "w")
-    pairs = N.ranked_pairs(groups)
-    induced = N.induced_edges(groups, pairs, N.actor_vertices(graph), graph.relationships)
-    return DeveloperNetworkParts(groups, induced)
+    return DeveloperNetworkParts(groups, N.actor_vertices(graph), graph.relationships)
 
 
 def repo_network(
@@ -155,24 +165,22 @@ def network_changes(graph: Graph, added: DataFrame, k: int = DEFAULT_K) -> DataF
     graph: ``kind, center, name, change, value``.
 
     Which nodes a network has depends only on the edges into its centre, so only
-    centres that an added edge points at are computed."""
+    centres that an added edge points at are computed.  The top rows afterwards are among the top rows before and
+    those of the added edges, so the graph is ranked once and both networks of a centre are compared in place."""
     targets = added.select(F.col("dst").alias("id"))
-    touched = graph.repos.join(targets, "id", "left_semi").select(F.col("repo_name").alias("center"))
-    grown = Graph(graph.repos, graph.actors, graph.relationships.unionByName(added))
-    nodes = None
-    for kind, parts in (("repo", repo_network_parts), ("developer", developer_network_parts)):
-        for change, state in (("left", graph), ("entered", grown)):
-            found = parts(state, touched, k).nodes.select(
-                F.lit(kind).alias("kind"), "center", "name", F.lit(change).alias("change"), "value"
-            )
-            nodes = found if nodes is None else nodes.unionByName(found)
-    # A node found in one state only is a change; one found in both is not.
-    return (
-        nodes.groupBy("kind", "center", "name")
-        .agg(F.count(F.lit(1)).alias("states"), F.first("change").alias("change"), F.first("value").alias("value"))
-        .where("states = 1")
-        .drop("states")
-    )
+    touched = graph.repos.join(targets, "id", "left_semi").select(F.col("repo_name").alias("center")).distinct().transform(stored)
+    more = Graph(graph.repos, graph.actors, added)
+    changes = None
+    for kind, neighbors, fields, value, with_center in (
+        ("repo", repo_in_neighbors, REPO_ROW_FIELDS, "inf", True),
+        ("developer", actor_in_neighbors, DEVELOPER_ROW_FIELDS, "w", False),
+    ):
+        before, new = (
+            top_k_neighbors(neighbors(state, touched), k).withColumn("added", F.lit(is_added)) for state, is_added in ((graph, False), (more, True))
+        )
+        found = N.changed_nodes(before.unionByName(new), k, fields, value, with_center).select(F.lit(kind).alias("kind"), "center", "name", "change", "value")
+        changes = found if changes is None else changes.unionByName(found)
+    return changes
 
 
 def network_lookup(networks: DataFrame, center: str) -> DataFrame:
@@ -235,8 +243,8 @@ def repo_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K, legacy_na
     seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
     groups = _ranked_groups(repo_in_neighbors(_edges_into(graph, center), seeds), k, REPO_ROW_FIELDS, "inf")
     vertices = N.repo_vertices(graph)
-    induced = N.induced_edges(groups, N.ranked_pairs(groups, legacy_name_guard), vertices, _edges_among_ranked(graph, groups, vertices))
-    return network_lookup(RepoNetworkParts(groups, induced).nested(), center)
+    edges = _edges_among_ranked(graph, groups, vertices)
+    return network_lookup(RepoNetworkParts(groups, vertices, edges, legacy_name_guard).nested(), center)
 
 
 def developer_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K) -> DataFrame:
@@ -246,8 +254,8 @@ def developer_network_lookup(graph: Graph, center: str, k: int = DEFAULT_K) -> D
     seeds = graph.repos.sparkSession.createDataFrame([(center,)], "center string")
     groups = _ranked_groups(actor_in_neighbors(_edges_into(graph, center), seeds), k, DEVELOPER_ROW_FIELDS, "w")
     vertices = N.actor_vertices(graph)
-    induced = N.induced_edges(groups, N.ranked_pairs(groups), vertices, _edges_among_ranked(graph, groups, vertices))
-    return network_lookup(DeveloperNetworkParts(groups, induced).nested(), center)
+    edges = _edges_among_ranked(graph, groups, vertices)
+    return network_lookup(DeveloperNetworkParts(groups, vertices, edges).nested(), center)
 
 
 def all_repo_network_sizes(graph: Graph, k: int = DEFAULT_K) -> DataFrame:

@@ -167,3 +167,18 @@ def test_ranked_pairs_hold_numbers_only_and_names_decide(spark):
     assert found(pairs) == [("o/a", "o/b", "o/c", 6.0, 1), ("o/a", "o/b", "o/c", 7.0, 1)]
     # Other names whose hash is the same by chance.
     assert found(pairs.withColumn("target_rk", F.col("source_rk"))) == []
+
+
+def test_cut_ties_need_no_names(spark):
+    # Made-up rows: the cut after three falls among the sixes of a, and between weights of b.
+    rows = [("a", w) for w in (9.0, 6.0, 6.0, 6.0, 6.0, 1.0)] + [("b", w) for w in (5.0, 5.0, 5.0, 4.0)] + [("c", 1.0)]
+    found = NB.top_k_cut_ties(spark.createDataFrame(rows, "center string, w double"), 3, "repo").collect()
+    assert [tuple(row) for row in found] == [("repo", "a", 6.0, 4, 2)]
+
+
+def test_changed_nodes_come_from_one_ranking(spark):
+    # Made-up rows of one centre: with two places, an added edge without a number goes first and pushes y out.
+    rows = [(1, "x", 1, 7, 9.0, False), (2, "y", 2, 7, 8.0, False), (1, "z", 3, 7, float("nan"), True), (2, "y", 2, 7, 1.0, True)]
+    ranked = spark.createDataFrame(rows, "rk int, name string, neighbor_id long, center_id long, w double, added boolean").withColumn("center", F.lit("c"))
+    found = N.changed_nodes(ranked, 2, ["rk", "name", "neighbor_id", "center_id", "w"], "w", False).collect()
+    assert sorted((row.name, row.change) for row in found) == [("y", "left"), ("z", "entered")]
