@@ -16,6 +16,7 @@ from repograph.operators import pagerank
 from repograph.operators.pagerank import weighted_pagerank
 from repograph.plans import graph_jobs, network_jobs, serving_jobs
 from repograph.plans.networks import edges_touching, repo_network_parts
+from repograph.session import kept
 from repograph.sources.graph import Graph, read_graph
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -182,3 +183,15 @@ def test_changed_nodes_come_from_one_ranking(spark):
     ranked = spark.createDataFrame(rows, "rk int, name string, neighbor_id long, center_id long, w double, added boolean").withColumn("center", F.lit("c"))
     found = N.changed_nodes(ranked, 2, ["rk", "name", "neighbor_id", "center_id", "w"], "w", False).collect()
     assert sorted((row.name, row.change) for row in found) == [("y", "left"), ("z", "entered")]
+
+
+def test_kept_rows_are_joined_where_they_are(spark):
+    ways = kept(spark.range(5000).selectExpr("id", "id % 70 AS other"), "other")
+    values = spark.range(70).selectExpr("id AS other", "id AS core").hint("merge")
+    joined = ways.join(values, "other")
+    assert joined.count() == 5000
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "InMemoryTableScan" in plan
+    physical = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in physical and "Exchange hashpartitioning" not in physical
+    ways.unpersist()
