@@ -7,7 +7,9 @@ import math
 import random
 import re
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from repograph.llm.near_duplicates import near_duplicate_groups
 from repograph.llm.packing import pack, pack_documents
 from repograph.llm.privacy import find_personal_data, sanitise
 from repograph.llm import near_duplicates, search
-from repograph.llm.search import top_documents
+from repograph.llm.search import Shard, top_documents
 from repograph.llm.secret_scan import candidates, scan_secrets
 from repograph.llm.tables import saved
 from repograph.llm.token_counts import count_tokens
@@ -345,3 +347,16 @@ def test_pipeline_keeps_different_texts_without_or_with_one_id(spark):
             assert len(found) == 11
     assert len(found) == 10 and {text.removesuffix(" more") for _, text in found} == set(texts)
     assert {i for i, _ in found} <= {None, 7, 8, 9}
+
+
+def test_search_shard_drops_terms_nobody_asks_for_early():
+    # Made-up documents of 2000 terms each, of which every fourth is asked for.
+    documents = [np.arange(i, 8000 + i, 4, dtype=np.int64) * 1_000_003 for i in range(200)]
+    times = [np.ones(2000, np.int32)] * 200
+    asked = np.arange(0, 9000, 4, dtype=np.int64) * 1_000_003
+    tracemalloc.start()
+    shard = Shard(np.arange(200), documents, times, {"term": asked, "idf": np.ones(len(asked))}, 2000.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shard.document) == 100_000
+    assert peak < 20 * 400_000
