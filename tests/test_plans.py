@@ -99,6 +99,29 @@ def test_hot_source_is_split_and_ranks_stay_exact(spark, monkeypatch):
     assert all(abs(got[v] - want[v]) < 1e-9 for v in want)
 
 
+def test_every_round_runs_but_unchanged_ranks_are_not_sent(spark, monkeypatch):
+    # Made-up graph: the ranks of a chain settle from its start onwards.
+    frame = spark.createDataFrame([(1, 2, 1.0), (1, 6, 1.0), (2, 3, 1.0), (3, 4, 1.0)], "src long, dst long, weight double")
+    senders, one_round = [], pagerank._round
+
+    def watched(pairs, sent, *options):
+        senders.append(None if sent is None else sorted(row.id for row in sent.where("blocks > 0").collect()))
+        return one_round(pairs, sent, *options)
+
+    monkeypatch.setattr(pagerank, "_round", watched)
+    got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 6, checkpoint_interval=2).collect()}
+    assert senders == [None, [2], [3], [], [], []]
+    assert got == pytest.approx({1: 1.0, 2: 0.575, 6: 0.575, 3: 0.63875, 4: 0.6929375})
+
+
+def test_infinite_ranks_stay_infinite(spark):
+    # Made-up graph: the weights leaving vertex 1 add up to zero, and its rank falls in the first round.
+    edges = [(5, 1, 1.0), (5, 6, 1.0), (1, 2, 1.0), (1, 3, -1.0)]
+    frame = spark.createDataFrame(edges, "src long, dst long, weight double")
+    got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 4, checkpoint_interval=2).collect()}
+    assert got == pytest.approx({5: 1.0, 1: 0.575, 6: 0.575, 2: float("inf"), 3: float("-inf")})
+
+
 def test_unlimited_ranking_matches_brute_force(spark):
     # Made-up rows: one centre takes most of them, with ties and identical copies.
     rng = random.Random(3)
