@@ -85,8 +85,10 @@ def test_pagerank_plan_grows_by_the_same_amount_each_round(spark, monkeypatch):
     pairs.unpersist()
 
 
-def test_hot_source_is_split_and_ranks_stay_exact(spark, monkeypatch):
+@pytest.mark.parametrize("whole_rounds", [1, 4, 20])
+def test_hot_source_is_split_and_ranks_stay_exact(spark, monkeypatch, whole_rounds):
     monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
+    monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", whole_rounds)
     edges = hot_source_edges()
     frame = spark.createDataFrame(edges, "src long, dst long, weight double")
     blocks = pagerank.pair_shares(frame).where("src = 1").groupBy("block").count().collect()
@@ -109,12 +111,14 @@ def test_every_round_runs_but_unchanged_ranks_are_not_sent(spark, monkeypatch):
         return one_round(pairs, sent, *options)
 
     monkeypatch.setattr(pagerank, "_round", watched)
+    monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 1)
     got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 6, checkpoint_interval=2).collect()}
     assert senders == [None, [2], [3], [], [], []]
     assert got == pytest.approx({1: 1.0, 2: 0.575, 6: 0.575, 3: 0.63875, 4: 0.6929375})
 
 
-def test_infinite_ranks_stay_infinite(spark):
+def test_infinite_ranks_stay_infinite(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 1)
     # Made-up graph: the weights leaving vertex 1 add up to zero, and its rank falls in the first round.
     edges = [(5, 1, 1.0), (5, 6, 1.0), (1, 2, 1.0), (1, 3, -1.0)]
     frame = spark.createDataFrame(edges, "src long, dst long, weight double")
