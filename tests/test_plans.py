@@ -99,6 +99,36 @@ def test_hot_source_is_split_and_ranks_stay_exact(spark, monkeypatch):
     assert all(abs(got[v] - want[v]) < 1e-9 for v in want)
 
 
+def test_late_rounds_send_only_what_still_changes(spark, monkeypatch):
+    from tests.test_properties import model_pagerank
+
+    monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 2)
+    monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
+    # Made-up graph: beside the hot source, a chain whose ranks settle from its start onwards.
+    edges = hot_source_edges() + [(t, t + 1, 1.0) for t in range(100, 106)] + [(100, 110, 1.0)]
+    sent, next_changes = [], pagerank._next_changes
+
+    def watched(pairs, changes, reset_prob):
+        sent.append({row.id for row in changes.collect()})
+        return next_changes(pairs, changes, reset_prob)
+
+    monkeypatch.setattr(pagerank, "_next_changes", watched)
+    frame = spark.createDataFrame(edges, "src long, dst long, weight double")
+    got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 9, checkpoint_interval=3).collect()}
+    assert got == pytest.approx(model_pagerank(edges, 0.15, 9), rel=1e-13)
+    chain = [sorted(ids & set(range(100, 107))) for ids in sent]
+    assert chain == [[102], [103], [104], [105], [106], [], []]
+
+
+def test_ranks_of_weights_that_cancel_out_stay_infinite(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 2)
+    # Made-up graph: the weights leaving vertex 1 add up to zero.
+    edges = [(5, 1, 1.0), (5, 6, 1.0), (1, 2, 1.0), (1, 3, -1.0)]
+    frame = spark.createDataFrame(edges, "src long, dst long, weight double")
+    got = {r.id: r.pagerank for r in weighted_pagerank(frame, 0.15, 4).collect()}
+    assert got == pytest.approx({5: 1.0, 1: 0.575, 6: 0.575, 2: float("inf"), 3: float("-inf")})
+
+
 def test_unlimited_ranking_matches_brute_force(spark):
     # Made-up rows: one centre takes most of them, with ties and identical copies.
     rng = random.Random(3)
