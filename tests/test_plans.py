@@ -103,6 +103,7 @@ def test_late_rounds_send_only_what_still_changes(spark, monkeypatch):
     from tests.test_properties import model_pagerank
 
     monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 2)
+    monkeypatch.setattr(pagerank, "MANY_PAIRS", 1)
     monkeypatch.setattr(pagerank, "BLOCK_PAIRS", 7)
     # Made-up graph: beside the hot source, a chain whose ranks settle from its start onwards.
     edges = hot_source_edges() + [(t, t + 1, 1.0) for t in range(100, 106)] + [(100, 110, 1.0)]
@@ -122,6 +123,7 @@ def test_late_rounds_send_only_what_still_changes(spark, monkeypatch):
 
 def test_ranks_of_weights_that_cancel_out_stay_infinite(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "WHOLE_ROUNDS", 2)
+    monkeypatch.setattr(pagerank, "MANY_PAIRS", 1)
     # Made-up graph: the weights leaving vertex 1 add up to zero.
     edges = [(5, 1, 1.0), (5, 6, 1.0), (1, 2, 1.0), (1, 3, -1.0)]
     frame = spark.createDataFrame(edges, "src long, dst long, weight double")
