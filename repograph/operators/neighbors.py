@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repograph.operators.prefilter import likely_joined
 from repograph.session import shared_folder
 from repograph.sources.graph import Graph
 
@@ -47,6 +48,13 @@ def center_vertices(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _edges_between(graph: Graph, centers: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Edges ``src, dst, w`` that hold all those from ``neighbors`` into ``centers``, and few others."""
+    edges = graph.relationships.select("src", "dst", F.col("weight").alias("w"))
+    edges = likely_joined(edges, ["dst"], centers.select("center_id"), graph.repos.count())
+    return likely_joined(edges, ["src"], neighbors.select("neighbor_id"), neighbors.count())
+
+
 def repo_in_neighbors(graph: Graph, seeds: DataFrame | None = None) -> DataFrame:
     """Every repo->repo edge into every centre name, with the influence of both ends.
 
@@ -60,7 +68,7 @@ def repo_in_neighbors(graph: Graph, seeds: DataFrame | None = None) -> DataFrame
         F.col("repo_name").alias("name"),
         F.col("influence").alias("inf"),
     )
-    edges = graph.relationships.select("src", "dst", F.col("weight").alias("w"))
+    edges = _edges_between(graph, centers, neighbors)
     return (
         edges.join(centers, edges.dst == centers.center_id)
         .join(neighbors, edges.src == neighbors.neighbor_id)
@@ -75,7 +83,7 @@ def actor_in_neighbors(graph: Graph, seeds: DataFrame | None = None) -> DataFram
     """
     centers = center_vertices(graph, seeds).drop("self_inf")
     neighbors = graph.actors.select(F.col("id").alias("neighbor_id"), F.col("actor_login").alias("name"))
-    edges = graph.relationships.select("src", "dst", F.col("weight").alias("w"))
+    edges = _edges_between(graph, centers, neighbors)
     return (
         edges.join(centers, edges.dst == centers.center_id)
         .join(neighbors, edges.src == neighbors.neighbor_id)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repograph.functions.columns import legacy_name_guard
+from repograph.operators.prefilter import likely_joined
 from repograph.session import stored
 from repograph.sources.graph import Graph
 
@@ -227,18 +228,25 @@ def induced_edges(groups: DataFrame, pairs: DataFrame, vertices: DataFrame, edge
     part).  The edges get the names of their ends first and are then joined once with the
     pairs, by the hash of both names: the pairs are shuffled a single time, and a hub's out-degree
     is never expanded once per network it appears in.  Few pairs have an edge, and only these
-    are compared by name with the rows of their centre.  Every parallel or repeated edge row gives its own
-    output row.
+    are compared by name with the rows of their centre.  Edges of other vertices and most pairs without an edge go
+    before they are shuffled.  Every parallel or repeated edge row gives its own output row.
     """
+    ids, most = vertices.select("id"), vertices.count()
+    for end in ("src", "dst"):
+        edges = likely_joined(edges, [end], ids, most)
     sources = vertices.select(F.col("name").alias("source"), F.col("id").alias("src"))
     targets = vertices.select(F.col("name").alias("target"), F.col("id").alias("dst"))
     named = edges.select("src", "dst", "weight").join(sources, "src").join(targets, "dst")
-    found = named.select("source", "target", "weight", F.xxhash64("source", "target").alias("pair")).join(pairs, "pair")
+    named = named.select("source", "target", "weight", F.xxhash64("source", "target").alias("pair")).transform(stored)
+    # Few pairs have an edge, and then few edges have a pair.
+    pairs = likely_joined(pairs, ["pair"], named.select("pair"), named.count()).transform(stored)
+    found = likely_joined(named, ["pair"], pairs.select("pair"), pairs.count()).join(pairs, "pair")
     # Written, so that Spark knows how few they are and need not shuffle the groups.
     found = found.drop("pair").transform(stored)
     name_at = lambda rank: F.element_at("names", F.col(rank))
+    named_groups = groups.select("number", "center", F.col("rows.name").alias("names"))
     return (
-        found.join(groups.select("number", "center", F.col("rows.name").alias("names")), "number")
+        found.join(likely_joined(named_groups, ["number"], found.select("number"), found.count()), "number")
         .where((name_at("source_rk") == F.col("source")) & (name_at("target_rk") == F.col("target")))
         .select("center", "source", "target", "weight", "source_rk")
     )
@@ -300,6 +308,8 @@ def assemble_networks(groups: DataFrame, induced: DataFrame, with_center: bool)
     per_center = induced.groupBy("center").agg(
         F.array_sort(F.collect_list(F.struct("source_rk", "target", "weight", "source"))).alias("_induced")
     )
+    # Few centres have any, and Spark need not shuffle the groups once it knows.
+    per_center = per_center.transform(stored)
     tail = F.transform(
         "_induced",
         lambda e: F.struct(e["source"].alias("source"), e["target"].alias("target"), e["weight"].alias("weight")),
